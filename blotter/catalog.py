@@ -10,6 +10,7 @@ so a rerun over the same input replaces its own earlier output.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +19,13 @@ from blotter.plans import (
     calendar,
     counts,
     districts,
+    jobs,
     quality,
     resolutions,
     temporal,
     zones,
 )
+from blotter.sources import sinks, staging
 from blotter.session import checkpoint_root
 from blotter.sources.tables import (
     read_csv_lines,
@@ -262,3 +265,84 @@ def quarantine_invalid_reports(spark, folder):
     return quality.split_valid_reports(
         incidents(spark, folder), f"{out}/clean", f"{out}/quarantine"
     )
+
+
+# ------------------------------------------------------ sources and sinks
+
+
+def preview_incidents(spark, folder):
+    return sinks.preview_incidents(incidents(spark, folder))
+
+
+def export_chart_series(spark, folder):
+    out = output_folder(spark, "export_chart_series", folder)
+    return sinks.export_series(
+        temporal.monthly_counts(incidents(spark, folder)),
+        "the_year_month",
+        "num_of_crime",
+        f"{out}/monthly_series",
+    )
+
+
+def stage_incidents_by_year(spark, folder):
+    out = output_folder(spark, "stage_incidents_by_year", folder)
+    return staging.stage_incidents_by_year(incidents(spark, folder), f"{out}/staged")
+
+
+# One load window covering every possible arrival time: the whole feed.
+WHOLE_FEED_SINCE = dt.datetime(1900, 1, 1)
+WHOLE_FEED_UNTIL = dt.datetime(2200, 1, 1)
+
+
+def stage_incident_increment(spark, folder):
+    out = output_folder(spark, "stage_incident_increment", folder)
+    return staging.stage_incident_increment(
+        incidents(spark, folder), f"{out}/staged", WHOLE_FEED_SINCE, WHOLE_FEED_UNTIL
+    )
+
+
+def stage_incident_csv(spark, folder):
+    out = output_folder(spark, "stage_incident_csv", folder)
+    return staging.stage_incident_csv(
+        csv_lines(spark, folder), f"{out}/staged", f"{out}/quarantine"
+    )
+
+
+# --------------------------------------------------------------------- jobs
+
+
+def district_report(spark, folder):
+    out = output_folder(spark, "district_report", folder)
+    return jobs.district_report(incidents(spark, folder), out)
+
+
+def monthly_report(spark, folder):
+    out = output_folder(spark, "monthly_report", folder)
+    return jobs.monthly_report(incidents(spark, folder), out)
+
+
+def hourly_report(spark, folder):
+    out = output_folder(spark, "hourly_report", folder)
+    return jobs.hourly_report(incidents(spark, folder), out)
+
+
+def patrol_allocation_report(spark, folder):
+    out = output_folder(spark, "patrol_allocation_report", folder)
+    return jobs.patrol_allocation_report(incidents(spark, folder), out)
+
+
+def resolution_report(spark, folder):
+    out = output_folder(spark, "resolution_report", folder)
+    return jobs.resolution_report(incidents(spark, folder), out)
+
+
+def zone_report(spark, folder):
+    out = output_folder(spark, "zone_report", folder)
+    return jobs.zone_report(incidents(spark, folder), out)
+
+
+def full_analysis_run(spark, folder):
+    out = output_folder(spark, "full_analysis_run", folder)
+    return jobs.full_analysis_run(
+        spark, csv_lines(spark, folder), incidents(spark, folder), out
+    )

@@ -40,16 +40,21 @@ FROM detail d LEFT JOIN totals t ON d.category = t.category
 """
 
 
-def top_resolutions(df: DataFrame, k: int = 3) -> DataFrame:
-    """The ``k`` largest shares per category (NULL share last, ties by label)."""
+def rank_resolutions(shares: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` largest rows of a ``resolution_shares`` table per category."""
     return top_n_per_group(
-        resolution_shares(df),
+        shares,
         "category",
         [F.desc_nulls_last("pct"), F.asc_nulls_last("resolution")],
         k,
     )
 
 
+def top_resolutions(df: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` largest shares per category (NULL share last, ties by label)."""
+    return rank_resolutions(resolution_shares(df), k)
+
+
 TOP_RESOLUTIONS_SQL = f"""
 WITH s AS ({RESOLUTION_SHARES_SQL}), r AS (
   SELECT *, CAST(row_number() OVER (
@@ -81,7 +86,14 @@ def top_arrest_categories(
     """
     if within_top is None:
         return top_arrest_categories_all_outcomes(df, outcomes, k)
-    kept = top_resolutions(df, within_top).where(F.col("resolution").isin(list(outcomes)))
+    return arrest_leaders(top_resolutions(df, within_top), outcomes, k)
+
+
+def arrest_leaders(
+    ranked: DataFrame, outcomes: Sequence[str] = ARREST_OUTCOMES, k: int = 5
+) -> DataFrame:
+    """Arrest leaders from already ranked resolution rows (``rank_resolutions``)."""
+    kept = ranked.where(F.col("resolution").isin(list(outcomes)))
     per_category = kept.groupBy("category").agg(
         (F.sum("count_num") / F.max("count_total")).alias("total_pct")
     )
@@ -146,7 +158,12 @@ def top_unresolved_categories(
     """
     if within_top is None:
         return top_unresolved_categories_all_outcomes(df, outcome, k)
-    kept = top_resolutions(df, within_top).where(F.col("resolution") == F.lit(outcome))
+    return unresolved_leaders(top_resolutions(df, within_top), outcome, k)
+
+
+def unresolved_leaders(ranked: DataFrame, outcome: str = UNRESOLVED, k: int = 5) -> DataFrame:
+    """Unresolved leaders from already ranked resolution rows."""
+    kept = ranked.where(F.col("resolution") == F.lit(outcome))
     return _leaders(kept.select("category", "pct"), "pct", k)
 
 

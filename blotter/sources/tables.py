@@ -8,12 +8,13 @@ filters into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotter.schema import (
+    CSV_HEADER_TO_COLUMN,
     CSV_LINE_SCHEMA,
     INCIDENT_COLUMNS,
     POLICE_DISTRICT_SCHEMA,
-    YEAR_PARTITION,
 )
 
 
@@ -37,25 +38,24 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*CSV_LINE_SCHEMA.fieldNames())
 
 
-def read_staged_incidents(spark: SparkSession, path: str) -> DataFrame:
-    """A year-partitioned staged feed, with ``the_year`` read back as text.
+def read_incident_csv(spark: SparkSession, path: str) -> DataFrame:
+    """CSV export files with a header, every column a nullable string.
 
-    Giving the partition column's type stops Spark inferring ``2016`` as an
-    integer (and a short slice such as ``'016'`` as 16).
+    Columns are selected by header name, matched case-insensitively, and
+    renamed to the canonical names; a header the export lacks gives a NULL
+    column, and extra columns are dropped. A doubled quote inside a quoted
+    field is one quote (``escape='"'``), so a field such as
+    ``"say ""hi"", ok"`` does not shift later columns. No schema is given to
+    the reader, because a CSV schema binds by position, not by name.
     """
-    return (
-        spark.read.option("basePath", path)
-        .schema(_staged_schema())
-        .parquet(path)
-        .select(*INCIDENT_COLUMNS, YEAR_PARTITION)
-    )
-
-
-def _staged_schema():
-    from pyspark.sql import types as T
-
-    from blotter.schema import INCIDENT_SCHEMA
-
-    return T.StructType(
-        INCIDENT_SCHEMA.fields + [T.StructField(YEAR_PARTITION, T.StringType(), True)]
-    )
+    raw = spark.read.options(header=True, escape='"', inferSchema=False).csv(path)
+    present = {c.lstrip("\ufeff").lower(): c for c in raw.columns}
+    cols = []
+    for header, column in CSV_HEADER_TO_COLUMN.items():
+        source = present.get(header.lower())
+        cols.append(
+            F.col(f"`{source}`").alias(column)
+            if source is not None
+            else F.lit(None).cast("string").alias(column)
+        )
+    return raw.select(*cols)
