@@ -27,6 +27,7 @@ from blotter.plans import (
 )
 from blotter.sources import sinks, staging
 from blotter.session import checkpoint_root
+from blotter.streaming import feed as streams
 from blotter.sources.tables import (
     read_csv_lines,
     read_incidents,
@@ -346,3 +347,43 @@ def full_analysis_run(spark, folder):
     return jobs.full_analysis_run(
         spark, csv_lines(spark, folder), incidents(spark, folder), out
     )
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _run_stream(spark, name, folder, start, **kwargs) -> str:
+    """Run a feed stream over the folder's report table to the end; return its table."""
+    out = output_folder(spark, name, folder)
+    stream = streams.read_feed_stream(spark, folder, file_glob="incident_reports.parquet")
+    streams.drain(start(stream, f"{out}/table", f"{out}/checkpoint", **kwargs))
+    return f"{out}/table"
+
+
+def streaming_category_counts(spark, folder):
+    table = _run_stream(spark, "streaming_category_counts", folder, streams.start_category_counts)
+    return spark.read.parquet(table)
+
+
+def streaming_stage_reports(spark, folder):
+    table = _run_stream(spark, "streaming_stage_reports", folder, streams.start_stage_reports)
+    return staging.read_staged_incidents(spark, table)
+
+
+def streaming_report_dedup(spark, folder):
+    table = _run_stream(spark, "streaming_report_dedup", folder, streams.start_report_dedup)
+    return streams.read_first_arrivals(spark, table)
+
+
+def streaming_late_report_alerts(spark, folder):
+    table = _run_stream(
+        spark, "streaming_late_report_alerts", folder, streams.start_late_report_alerts
+    )
+    return spark.read.parquet(table)
+
+
+def streaming_hourly_district_windows(spark, folder):
+    table = _run_stream(
+        spark, "streaming_hourly_district_windows", folder, streams.start_hourly_district_windows
+    )
+    return spark.read.parquet(table)
