@@ -16,12 +16,15 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.plans import (
+    approx,
     calendar,
     counts,
     districts,
     jobs,
+    model,
     quality,
     resolutions,
+    spatial,
     temporal,
     zones,
 )
@@ -387,3 +390,31 @@ def streaming_hourly_district_windows(spark, folder):
         spark, "streaming_hourly_district_windows", folder, streams.start_hourly_district_windows
     )
     return spark.read.parquet(table)
+
+
+# ------------------------------------------- approximate, spatial, model
+
+
+def approx_distinct_addresses_by_district(spark, folder):
+    return approx.approx_distinct_addresses_by_district(incidents(spark, folder))
+
+
+def approx_report_delay_quantiles(spark, folder):
+    return approx.approx_report_delay_quantiles(incidents(spark, folder))
+
+
+def approx_top_addresses(spark, folder):
+    return approx.approx_top_addresses(incidents(spark, folder))
+
+
+def coordinate_grid_counts(spark, folder):
+    return spatial.coordinate_grid_counts(incidents(spark, folder))
+
+
+def hotspot_clusters(spark, folder):
+    return spatial.hotspot_clusters(incidents(spark, folder))
+
+
+def category_classifier(spark, folder):
+    out = output_folder(spark, "category_classifier", folder)
+    return model.category_classifier(incidents(spark, folder), out)
