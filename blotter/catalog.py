@@ -51,10 +51,15 @@ def csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_csv_lines(spark, table_path(folder, "incident_csv_lines"))
 
 
+# Version of the output layout; a job whose outputs or stream state change
+# shape gets a new folder instead of resuming an incompatible one.
+OUTPUT_LAYOUT = "v1"
+
+
 def output_folder(spark: SparkSession, job: str, folder: str) -> str:
     """Stable output folder of ``job`` for the input ``folder``."""
     digest = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:10]
-    return f"{checkpoint_root(spark)}/blotter-outputs/{job}-{digest}"
+    return f"{checkpoint_root(spark)}/blotter-outputs/{OUTPUT_LAYOUT}/{job}-{digest}"
 
 
 # ------------------------------------------------------------------- counts

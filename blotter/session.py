@@ -50,6 +50,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     value = spark.conf.get(CHECKPOINT_KEY, None)
     if not value:
         value = spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
+    if not value:
+        # Set at run time with SparkContext.setCheckpointDir.
+        value = spark.sparkContext.getCheckpointDir()
     if not value:
         raise RuntimeError(
             f"{CHECKPOINT_KEY} is not set; point it at a folder every executor can reach"
