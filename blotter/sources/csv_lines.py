@@ -34,14 +34,16 @@ from blotter.schema import CSV_CANONICAL_COLUMNS, CSV_HEADER_TO_COLUMN
 # quantifiers keep matching linear on long fields.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
 VALID_LINE = rf"^{_FIELD}(?:,{_FIELD})*+$"
-# A comma outside quotes: followed by an even number of quotes up to the end.
-FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field together with the comma before it. Matched against the line with a
+# comma put in front, every match is at least one character long, so the
+# fields are found in one left-to-right pass.
+LEADING_COMMA_FIELD = rf",({_FIELD})"
 BYTE_ORDER_MARK = "\ufeff"
 
 
 def split_fields(line: Column) -> Column:
-    """Raw (still quoted) fields of a valid CSV line."""
-    return F.split(line, FIELD_SEPARATOR, -1)
+    """Raw (still quoted) fields of a valid CSV line, in order."""
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(LEADING_COMMA_FIELD), 1)
 
 
 def unquote(field: Column) -> Column:
