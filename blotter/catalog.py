@@ -162,6 +162,10 @@ def report_delay_by_year(spark, folder):
     return temporal.report_delay_by_year(incidents(spark, folder))
 
 
+def busiest_days(spark, folder):
+    return temporal.busiest_days(incidents(spark, folder))
+
+
 # ---------------------------------------------------------------- districts
 
 

@@ -327,3 +327,24 @@ SELECT the_year, count(*) AS reports,
        count(*) FILTER (WHERE delay_us / CAST(3600000000 AS DOUBLE) > 720) AS late_reports
 FROM d GROUP BY the_year ORDER BY the_year
 """
+
+
+def busiest_days(df: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` calendar days (date text as stored) with the most rows.
+
+    Spikes on single days (holiday shopping days, events) stand out against
+    the daily average; ties go to the earlier text. NULL dates are left out.
+    Partial aggregation keeps one row per day and task before the shuffle,
+    and the top ``k`` is taken per task before the final merge.
+    """
+    per_day = count_by(df.where(F.col("date").isNotNull()), "date")
+    return per_day.orderBy(F.desc("num_of_crime"), F.asc("date")).limit(k)
+
+
+BUSIEST_DAYS_SQL = """
+SELECT date, count(*) AS num_of_crime
+FROM incident_reports WHERE date IS NOT NULL
+GROUP BY date
+ORDER BY num_of_crime DESC, date
+LIMIT 10
+"""

@@ -16,9 +16,9 @@ from blotter.plans import (
     zones,
 )
 from blotter.sources import sinks
-from oracle import compare, duck_connection
+from duck_sql import compare, duck_connection
 
-# Query name -> (catalog function, reference SQL).
+# Query name -> DuckDB statement of the same result.
 CASES = {
     "category_counts": counts.CATEGORY_COUNTS_SQL,
     "district_counts": counts.DISTRICT_COUNTS_SQL,
@@ -71,6 +71,7 @@ CASES = {
     "quarantine_invalid_reports": quality.QUARANTINE_INVALID_REPORTS_SQL,
     "preview_incidents": sinks.PREVIEW_INCIDENTS_SQL,
     "coordinate_grid_counts": spatial.COORDINATE_GRID_COUNTS_SQL,
+    "busiest_days": temporal.BUSIEST_DAYS_SQL,
 }
 
 
