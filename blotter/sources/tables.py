@@ -59,3 +59,22 @@ def read_incident_csv(spark: SparkSession, path: str) -> DataFrame:
             else F.lit(None).cast("string").alias(column)
         )
     return raw.select(*cols)
+
+
+def register_views(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Register the stored tables as temporary views named after them.
+
+    SQL over the views (``spark.sql``) composes with DataFrame calls; both
+    compile to the same plans. Registering stores a plan, not data.
+    """
+    readers = {
+        "incident_reports": read_incidents,
+        "incident_csv_lines": read_csv_lines,
+        "police_districts": read_police_districts,
+    }
+    views = {}
+    for name, reader in readers.items():
+        df = reader(spark, table_path(folder, name))
+        df.createOrReplaceTempView(name)
+        views[name] = df
+    return views
