@@ -22,6 +22,9 @@ from blotter.plans.temporal import with_delay
 DISTINCT_RSD = 0.01
 # Accuracy of quantile summaries: rank error at most 1/10000 of the rows.
 QUANTILE_ACCURACY = 10_000
+# Smallest share the frequent-items pass supports (its support is share / 2
+# and Spark requires at least 1e-4), which also caps candidates at 10,000.
+MIN_SHARE = 2e-4
 
 
 def approx_distinct_addresses_by_district(df: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -58,8 +61,8 @@ def approx_top_addresses(df: DataFrame, share: float = 0.01) -> DataFrame:
     counts per tag, which gives exact candidate counts and the total ``N`` in
     one aggregate of at most ``2 / share + 1`` groups.
     """
-    if not 0 < share < 1:
-        raise ValueError("share must be between 0 and 1")
+    if not MIN_SHARE <= share < 1:
+        raise ValueError(f"share must be at least {MIN_SHARE} and below 1")
     addresses = df.where(F.col("address").isNotNull()).select("address")
     found = addresses.stat.freqItems(["address"], support=share / 2).first()
     candidates = [a for a in (found[0] if found else []) if a is not None]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.keys import hour_text, year_text
 from blotter.operators.grouping import count_by, top_n_per_group
+from blotter.operators.joins import join_small
 
 DEFAULT_DISTRICTS = ("SOUTHERN", "MISSION", "NORTHERN")
 ARREST_OUTCOMES = ("ARREST, BOOKED", "ARREST, CITED")
@@ -24,12 +25,13 @@ def in_districts(df: DataFrame, districts: Sequence[str] | DataFrame) -> DataFra
     """Rows whose ``pd_district`` is one of ``districts`` (exact match).
 
     A list becomes an IN filter that reaches the Parquet scan. A DataFrame of
-    districts is a result bounded by its own limit (a top-k list), so it is
-    broadcast and the reports are filtered in place, without a shuffle.
+    districts (such as a top-k list) is joined with a left semi join; after a
+    size check it is broadcast, so the reports are filtered in place without
+    a shuffle.
     """
     if isinstance(districts, DataFrame):
-        chosen = F.broadcast(districts.select(F.col("district").alias("__chosen")))
-        return df.join(chosen, df["pd_district"] == chosen["__chosen"], "left_semi")
+        chosen = districts.select(F.col("district").alias("__chosen"))
+        return join_small(df, chosen, df["pd_district"] == chosen["__chosen"], "left_semi")
     return df.where(F.col("pd_district").isin(list(districts)))
 
 
