@@ -22,7 +22,7 @@ from blotter.functions.keys import hour_text
 from blotter.operators.grouping import count_by, top_n_per_group
 from blotter.plans import counts, quality, resolutions, temporal, zones
 from blotter.sources.csv_lines import as_incident_reports
-from blotter.sources.sinks import export_series
+from blotter.sources.sinks import CSV_EXACT, export_series
 from blotter.sources.staging import (
     read_staged_csv,
     read_staged_incidents,
@@ -185,7 +185,7 @@ def zone_report(
     )
     (
         trends.write.mode("overwrite")
-        .option("header", True)
+        .options(**CSV_EXACT)
         .partitionBy("category")
         .csv(f"{out}/category_trend_series")
     )

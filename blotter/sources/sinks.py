@@ -45,10 +45,19 @@ def export_series(
     Replaces any earlier output at ``path``. Returns the ordered series.
     """
     series = df.select(x, y).orderBy(*(order or [F.asc(x)]))
-    series.write.mode("overwrite").option("header", True).csv(path)
+    series.write.mode("overwrite").options(**CSV_EXACT).csv(path)
     return series
 
 
-def read_series(df_reader, path: str, schema: str) -> DataFrame:
+# CSV options that keep values exactly: a header line, and no trimming of
+# leading or trailing white space (labels such as ' SOUTHERN' differ).
+CSV_EXACT = {
+    "header": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
+def read_series(spark, path: str, schema: str) -> DataFrame:
     """Read an exported series back with its column types."""
-    return df_reader.schema(schema).option("header", True).csv(path)
+    return spark.read.schema(schema).options(**CSV_EXACT).csv(path)
