@@ -105,3 +105,38 @@ def test_late_alerts_and_closed_windows(spark, landed):
     assert all(
         (r["window_end"] - r["window_start"]) == dt.timedelta(hours=1) for r in windows
     )
+
+
+def test_hourly_windows_close_and_drop_late_arrivals(spark, tmp_path):
+    folder = str(tmp_path)
+    day = "06/01/2018"
+    files = [
+        [
+            report(1001, T0, date=day, time="10:05", pd_district="X"),
+            report(1101, T0, date=day, time="10:50", pd_district="X"),
+            report(1201, T0, date=day, time="10:50", pd_district="Y"),
+            report(1301, T0, date=day, time="14:00", pd_district="X"),
+        ],
+        [report(1401, T0 + dt.timedelta(days=1), date=day, time="16:30", pd_district="X")],
+        [
+            # Occurred 10:15, arrives after the watermark passed 12:00: dropped.
+            report(1501, T0 + dt.timedelta(days=2), date=day, time="10:15", pd_district="X"),
+            report(1601, T0 + dt.timedelta(days=2), date=day, time="18:00", pd_district="X"),
+        ],
+    ]
+    for i, rows_ in enumerate(files):
+        spark.createDataFrame(rows_, INCIDENT_SCHEMA).coalesce(1).write.parquet(
+            f"{folder}/land/{i:03d}"
+        )
+    streams.drain(
+        streams.start_hourly_district_windows(
+            stream_of(spark, folder), f"{folder}/w", f"{folder}/cw", lateness="2 hours"
+        )
+    )
+    got = {
+        (r["window_start"].hour, r["district"]): r["num_of_crime"]
+        for r in spark.read.parquet(f"{folder}/w").collect()
+    }
+    # Windows up to 15:00 closed (watermark 16:00 at the end); 16:00 and
+    # 18:00 are still open, and the late 10:15 report is not counted.
+    assert got == {(10, "X"): 2, (10, "Y"): 1, (14, "X"): 1}
