@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
@@ -58,8 +56,3 @@ def checkpoint_root(spark: SparkSession) -> str:
             f"{CHECKPOINT_KEY} is not set; point it at a folder every executor can reach"
         )
     return value.rstrip("/")
-
-
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh, unique folder under the checkpoint root for one run's files."""
-    return f"{checkpoint_root(spark)}/blotter-{purpose}-{uuid.uuid4().hex[:12]}"
