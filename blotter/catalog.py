@@ -166,6 +166,10 @@ def busiest_days(spark, folder):
     return temporal.busiest_days(incidents(spark, folder))
 
 
+def district_weekday_counts(spark, folder):
+    return temporal.district_weekday_counts(incidents(spark, folder))
+
+
 # ---------------------------------------------------------------- districts
 
 
@@ -224,6 +228,10 @@ def resolution_changes(spark, folder):
     return resolutions.resolution_changes(incidents(spark, folder))
 
 
+def category_arrest_trend(spark, folder):
+    return resolutions.category_arrest_trend(incidents(spark, folder))
+
+
 # -------------------------------------------------------------------- zones
 
 

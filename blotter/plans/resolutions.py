@@ -243,3 +243,38 @@ SELECT pd_id,
 FROM o GROUP BY pd_id
 HAVING count(DISTINCT resolution) + max(CASE WHEN resolution IS NULL THEN 1 ELSE 0 END) > 1
 """
+
+
+def category_arrest_trend(
+    df: DataFrame, outcomes: Sequence[str] = ARREST_OUTCOMES
+) -> DataFrame:
+    """Yearly arrest share per category, to follow enforcement over time.
+
+    Only rows whose year text (last four characters of ``date``) is four
+    digits count. One aggregate per (category, year): rows, arrests and their
+    ratio.
+    """
+    year = F.right(F.col("date"), F.lit(4))
+    agg = (
+        df.where(year.rlike("^[0-9]{4}$"))
+        .groupBy("category", year.alias("the_year"))
+        .agg(
+            F.count(F.lit(1)).alias("num_of_crime"),
+            F.count(F.when(F.col("resolution").isin(list(outcomes)), 1)).alias("arrests"),
+        )
+    )
+    return agg.withColumn("arrest_share", F.col("arrests") / F.col("num_of_crime")).orderBy(
+        F.asc_nulls_last("category"), "the_year"
+    )
+
+
+CATEGORY_ARREST_TREND_SQL = """
+SELECT category, right(date, 4) AS the_year, count(*) AS num_of_crime,
+       count(*) FILTER (WHERE resolution IN ('ARREST, BOOKED', 'ARREST, CITED')) AS arrests,
+       count(*) FILTER (WHERE resolution IN ('ARREST, BOOKED', 'ARREST, CITED')) / count(*)
+         AS arrest_share
+FROM incident_reports
+WHERE regexp_full_match(right(date, 4), '[0-9]{4}')
+GROUP BY 1, 2
+ORDER BY category NULLS LAST, the_year
+"""

@@ -348,3 +348,33 @@ GROUP BY date
 ORDER BY num_of_crime DESC, date
 LIMIT 10
 """
+
+
+def district_weekday_counts(df: DataFrame) -> DataFrame:
+    """Rows per district label and weekday of the parsed occurrence stamp.
+
+    The weekday comes from ``occurred_on`` read strictly as ``MM/dd/yy HH:mm``
+    (year 20yy); rows where it does not parse are left out.
+    """
+    at = two_digit_year_stamp("occurred_on")
+    parsed = df.select(F.col("pd_district").alias("district"), at.alias("occurred_at")).where(
+        F.col("occurred_at").isNotNull()
+    )
+    return count_by(
+        parsed, ["district", weekday_name("occurred_at").alias("occurred_weekday")]
+    ).orderBy("district", F.desc("num_of_crime"))
+
+
+DISTRICT_WEEKDAY_COUNTS_SQL = """
+WITH p AS (
+  SELECT pd_district AS district,
+         try_strptime(substr(occurred_on, 1, 6) || '20' || substr(occurred_on, 7),
+                      '%m/%d/%Y %H:%M') AS occurred_at
+  FROM incident_reports
+  WHERE regexp_full_match(occurred_on, '[0-9]{2}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}')
+)
+SELECT district, dayname(occurred_at) AS occurred_weekday, count(*) AS num_of_crime
+FROM p WHERE occurred_at IS NOT NULL
+GROUP BY 1, 2
+ORDER BY district NULLS FIRST, num_of_crime DESC
+"""

@@ -72,6 +72,8 @@ CASES = {
     "preview_incidents": sinks.PREVIEW_INCIDENTS_SQL,
     "coordinate_grid_counts": spatial.COORDINATE_GRID_COUNTS_SQL,
     "busiest_days": temporal.BUSIEST_DAYS_SQL,
+    "category_arrest_trend": resolutions.CATEGORY_ARREST_TREND_SQL,
+    "district_weekday_counts": temporal.DISTRICT_WEEKDAY_COUNTS_SQL,
 }
 
 
