@@ -54,6 +54,7 @@ def district_report(df: DataFrame, out: str, unknown: str = "NA", k: int = 3) ->
     order = [F.desc("num_of_crime"), F.asc("district")]
     export_series(known, "district", "num_of_crime", f"{out}/known_district_series", order)
     top = known.orderBy(*order).limit(k).select("district", F.lit(True).alias("is_top"))
+    # ``top`` holds at most k rows, so broadcasting it is bounded.
     return (
         known.join(F.broadcast(top), "district", "left")
         .select("district", "num_of_crime", F.coalesce("is_top", F.lit(False)).alias("is_top"))
@@ -127,6 +128,7 @@ def patrol_allocation_report(
         .limit(k_districts)
         .select("district")
     )
+    # At most k_districts rows: a bounded broadcast.
     chosen = base.join(F.broadcast(busiest), "district", "left_semi")
     profiles = top_n_per_group(
         chosen,

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.keys import coordinate, hour_text, year_text
 from blotter.operators.grouping import latest_per_key
+from blotter.operators.joins import join_small
 
 FEATURES = ("f_district", "f_hour", "f_weekday", "f_cell")
 # Probability floor used when scoring the log loss (as Spark's evaluator).
@@ -124,9 +125,9 @@ def _write_metrics(train: DataFrame, predictions: DataFrame, labels, path: str)
     label_ix = F.array_position(F.array(*[F.lit(x) for x in labels]), F.col("label_text"))
     p_true = F.when(label_ix > 0, F.element_at("__p", label_ix.cast("int"))).otherwise(F.lit(0.0))
     judged = (
-        predictions.where(F.col("label_text").isNotNull())
-        .join(F.broadcast(priors), "label_text", "left")
-        .select(
+        join_small(
+            predictions.where(F.col("label_text").isNotNull()), priors, "label_text", "left"
+        ).select(
             (F.col("predicted_category") == F.col("label_text")).cast("double").alias("hit"),
             (-F.log(F.greatest(p_true, F.lit(EPSILON)))).alias("loss"),
             (-F.log(F.greatest(F.coalesce("__prior", F.lit(0.0)), F.lit(EPSILON)))).alias(

@@ -33,7 +33,6 @@ from blotter.schema import CSV_CANONICAL_COLUMNS, CSV_HEADER_TO_COLUMN
 # One CSV field: quoted (doubled quotes inside) or plain. Possessive
 # quantifiers keep matching linear on long fields.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
-VALID_LINE = rf"^{_FIELD}(?:,{_FIELD})*+$"
 # A field together with the comma before it. Matched against the line with a
 # comma put in front, every match is at least one character long, so the
 # fields are found in one left-to-right pass.
@@ -46,6 +45,16 @@ def split_fields(line: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(LEADING_COMMA_FIELD), 1)
 
 
+def tiles_line(fields: Column, line: Column) -> Column:
+    """True when the extracted fields, joined by commas, give back the line.
+
+    Each extracted field starts right after a comma, so the fields cover the
+    whole line exactly when the line is a valid sequence of fields; any
+    quoting error leaves a gap and the joined text differs.
+    """
+    return F.array_join(fields, ",") == line
+
+
 def unquote(field: Column) -> Column:
     """Field value: quotes removed, doubled quotes undone, empty as NULL."""
     quoted = field.startswith('"')
@@ -73,7 +82,7 @@ def _header_names(lines: DataFrame) -> DataFrame:
             split_fields(F.col("__header")),
             lambda name: F.element_at(mapping, F.lower(F.coalesce(unquote(name), F.lit("")))),
         ).alias("__columns"),
-        F.col("__header").rlike(VALID_LINE).alias("__header_ok"),
+        tiles_line(split_fields(F.col("__header")), F.col("__header")).alias("__header_ok"),
     )
 
 
@@ -92,20 +101,20 @@ def parse_csv_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     joined = join_small(
         data, headers, data["file_name"] == headers["__file"], "left"
     )
-    fields = split_fields(F.col("line"))
+    checked = joined.withColumn("__raw", split_fields(F.col("line")))
     reason = (
         F.when(F.col("__columns").isNull() | ~F.col("__header_ok"), F.lit("no_header"))
-        .when(~F.col("line").rlike(VALID_LINE), F.lit("quoting"))
-        .when(F.size(fields) != F.size("__columns"), F.lit("field_count"))
+        .when(~tiles_line(F.col("__raw"), F.col("line")), F.lit("quoting"))
+        .when(F.size("__raw") != F.size("__columns"), F.lit("field_count"))
     )
-    checked = joined.withColumn("__reason", reason)
+    checked = checked.withColumn("__reason", reason)
 
     quarantine = checked.where(F.col("__reason").isNotNull()).select(
         "file_name", "line_no", "line", F.col("__reason").alias("reason")
     )
 
     values = checked.where(F.col("__reason").isNull()).withColumn(
-        "__fields", F.transform(fields, unquote)
+        "__fields", F.transform(F.col("__raw"), unquote)
     )
 
     def pick(column: str) -> Column:
