@@ -101,21 +101,31 @@ def parse_csv_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     joined = join_small(
         data, headers, data["file_name"] == headers["__file"], "left"
     )
-    checked = joined.withColumn("__raw", split_fields(F.col("line")))
+    with_raw = joined.select(
+        "*", F.inline(F.array(F.struct(split_fields(F.col("line")).alias("__raw"))))
+    )
     reason = (
         F.when(F.col("__columns").isNull() | ~F.col("__header_ok"), F.lit("no_header"))
         .when(~tiles_line(F.col("__raw"), F.col("line")), F.lit("quoting"))
         .when(F.size("__raw") != F.size("__columns"), F.lit("field_count"))
     )
-    checked = checked.withColumn("__reason", reason)
+    # The raw fields, then the reason and the unquoted values, come out of
+    # generators: expressions above a generator cannot be pushed into it, so
+    # the optimizer does not copy the regular expression into every place
+    # that uses its result; each line is split once.
+    values = F.when(reason.isNull(), F.transform(F.col("__raw"), unquote))
+    checked = with_raw.select(
+        "file_name",
+        "line_no",
+        "line",
+        "__columns",
+        F.inline(F.array(F.struct(reason.alias("__reason"), values.alias("__fields")))),
+    )
 
     quarantine = checked.where(F.col("__reason").isNotNull()).select(
         "file_name", "line_no", "line", F.col("__reason").alias("reason")
     )
-
-    values = checked.where(F.col("__reason").isNull()).withColumn(
-        "__fields", F.transform(F.col("__raw"), unquote)
-    )
+    values = checked.where(F.col("__reason").isNull())
 
     def pick(column: str) -> Column:
         pos = F.array_position(F.col("__columns"), F.lit(column)).cast("int")
