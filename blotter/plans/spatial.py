@@ -58,13 +58,22 @@ def _nearest(centers: list[tuple[float, float]]) -> Column:
     return F.coalesce(*[F.when(d == best, F.lit(i)) for i, d in enumerate(dist)])
 
 
+def weighted_locations(df: DataFrame) -> DataFrame:
+    """Distinct city locations with ``w``, the number of rows at each.
+
+    Reports repeat block-level positions, so this is far smaller than the
+    reports and grows with the number of places, not of reports.
+    """
+    return city_points(df).groupBy("px", "py").agg(F.count(F.lit(1)).cast("double").alias("w"))
+
+
 def _lloyd_step(points: DataFrame, centers: list[tuple[float, float]]) -> list[tuple]:
-    """Assign points to the nearest center; return (id, mean x, mean y, rows) per cluster."""
+    """Assign locations to the nearest center; (id, mean x, mean y, rows) per cluster."""
     assigned = points.withColumn("cluster_id", _nearest(centers))
     stats = assigned.groupBy("cluster_id").agg(
-        F.avg("px").alias("center_x"),
-        F.avg("py").alias("center_y"),
-        F.count(F.lit(1)).alias("rows"),
+        (F.sum(F.col("px") * F.col("w")) / F.sum("w")).alias("center_x"),
+        (F.sum(F.col("py") * F.col("w")) / F.sum("w")).alias("center_y"),
+        F.sum("w").cast("long").alias("rows"),
     )
     # At most k rows.
     return sorted(tuple(r) for r in stats.collect())
@@ -75,18 +84,23 @@ def hotspot_clusters(
 ) -> DataFrame:
     """``k`` spatial hotspots: each center is the mean of the points nearest it.
 
-    Spark ML's k-means (k-means|| seeding) finds the starting centers; Lloyd
-    rounds written as DataFrame aggregates then run until the assignment no
-    longer changes, so the returned centers are exactly the means of their
-    points and re-assigning every point to its nearest center reproduces the
-    returned sizes. Each round is one scan of the cached points and an
-    aggregate of ``k`` groups; only ``k`` centers reach the driver.
+    Points at the same position are one weighted location, which changes
+    neither means nor sizes; the iterations then scan the distinct
+    locations, not the reports. Spark ML's weighted k-means (k-means||
+    seeding) finds the starting centers; Lloyd rounds written as DataFrame
+    aggregates then run until the assignment no longer changes, so the
+    returned centers are exactly the means of their points and re-assigning
+    every point to its nearest center reproduces the returned sizes. Each
+    round is one scan of the cached locations and an aggregate of ``k``
+    groups; only ``k`` centers reach the driver.
     """
     spark = df.sparkSession
-    points = city_points(df).cache()
+    points = weighted_locations(df).cache()
     try:
         features = VectorAssembler(inputCols=["px", "py"], outputCol="features").transform(points)
-        model = KMeans(k=k, seed=seed, maxIter=50, tol=0.0, featuresCol="features").fit(features)
+        model = KMeans(
+            k=k, seed=seed, maxIter=50, tol=0.0, featuresCol="features", weightCol="w"
+        ).fit(features)
         centers = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
         stats = _lloyd_step(points, centers)
         for _ in range(max_rounds):
