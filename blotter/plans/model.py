@@ -124,7 +124,7 @@ def _write_metrics(train: DataFrame, predictions: DataFrame, labels, path: str)
     priors = priors.select("label_text", (F.col("__n") / total).alias("__prior"))
     label_ix = F.array_position(F.array(*[F.lit(x) for x in labels]), F.col("label_text"))
     p_true = F.when(label_ix > 0, F.element_at("__p", label_ix.cast("int"))).otherwise(F.lit(0.0))
-    judged = (
+    outcomes = (
         join_small(
             predictions.where(F.col("label_text").isNotNull()), priors, "label_text", "left"
         ).select(
@@ -136,7 +136,7 @@ def _write_metrics(train: DataFrame, predictions: DataFrame, labels, path: str)
             (F.col("label_text") == F.lit(labels[0])).cast("double").alias("base_hit"),
         )
     )
-    judged.agg(
+    outcomes.agg(
         F.count(F.lit(1)).alias("scored_rows"),
         F.avg("hit").alias("accuracy"),
         F.avg("loss").alias("log_loss"),

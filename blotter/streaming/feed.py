@@ -194,7 +194,7 @@ def hourly_district_windows(stream: DataFrame, lateness: str = "2 hours") -> Dat
     The watermark trails the latest occurrence seen by ``lateness``. A window
     is emitted once the watermark passes its end. A report is dropped as late
     when it is older than the watermark reached before its micro-batch
-    began (Spark judges lateness against the previous batch's watermark).
+    began (Spark measures lateness against the previous batch's watermark).
     Only rows with a valid occurrence take part.
     """
     occurred = F.timestamp_seconds(occurrence_epoch_seconds("date", "time"))
