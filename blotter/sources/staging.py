@@ -79,19 +79,22 @@ def read_staged_incidents(spark: SparkSession, path: str, years=None) -> DataFra
     )
 
 
-def stage_incidents_by_year(df: DataFrame, path: str) -> DataFrame:
+def stage_incidents_by_year(
+    df: DataFrame, path: str, max_rows_per_file: int | None = None
+) -> DataFrame:
     """Write every stored row once, plus ``the_year``, partitioned by it.
 
     A rerun replaces the table. There is no shuffle: each task sorts its own
     rows by year and writes one file per year it holds, so a large year is
-    written by many tasks in parallel rather than funnelled into one.
+    written by many tasks in parallel rather than funnelled into one. The
+    feed arrives roughly in occurrence order, so most input splits hold one
+    or two years and the file count stays close to the number of splits;
+    ``max_rows_per_file`` caps the size of each file.
     """
-    staged = with_year(df)
-    (
-        staged.write.mode("overwrite")
-        .partitionBy(YEAR_PARTITION)
-        .parquet(path)
-    )
+    writer = with_year(df).write.mode("overwrite").partitionBy(YEAR_PARTITION)
+    if max_rows_per_file:
+        writer = writer.option("maxRecordsPerFile", max_rows_per_file)
+    writer.parquet(path)
     return read_staged_incidents(df.sparkSession, path)
 
 
