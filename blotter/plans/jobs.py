@@ -231,17 +231,28 @@ def full_analysis_run(spark: SparkSession, lines: DataFrame, feed: DataFrame, ou
     staged_csv = f"{out}/staged/csv_exports"
     staged_feed = f"{out}/staged/reports"
 
-    def reports() -> DataFrame:
-        feed_rows = read_staged_incidents(spark, staged_feed).select(*INCIDENT_COLUMNS)
-        csv_rows = as_incident_reports(read_staged_csv(spark, staged_csv))
+    def reports(years=None) -> DataFrame:
+        # ``years`` prunes year partitions; jobs pass it only when their own
+        # filters already keep just those years.
+        feed_rows = read_staged_incidents(spark, staged_feed, years).select(*INCIDENT_COLUMNS)
+        csv_rows = as_incident_reports(read_staged_csv(spark, staged_csv, years))
         return feed_rows.unionByName(csv_rows)
 
+    monthly_years = list(temporal.DEFAULT_YEARS)
+    hourly_years = sorted({d[-4:] for d in temporal.DEFAULT_DATES})
+
     steps = [
         ("stage_csv", lambda: stage_incident_csv(lines, staged_csv, f"{out}/quarantine/csv_lines")),
         ("stage_feed", lambda: stage_incidents_by_year(feed, staged_feed)),
         ("district_report", lambda: district_report(reports(), f"{out}/reports/district")),
-        ("monthly_report", lambda: monthly_report(reports(), f"{out}/reports/monthly")),
-        ("hourly_report", lambda: hourly_report(reports(), f"{out}/reports/hourly")),
+        (
+            "monthly_report",
+            lambda: monthly_report(reports(monthly_years), f"{out}/reports/monthly"),
+        ),
+        (
+            "hourly_report",
+            lambda: hourly_report(reports(hourly_years), f"{out}/reports/hourly"),
+        ),
         ("patrol_report", lambda: patrol_allocation_report(reports(), f"{out}/reports/patrol")),
         ("resolution_report", lambda: resolution_report(reports(), f"{out}/reports/resolution")),
         ("zone_report", lambda: zone_report(reports(), f"{out}/reports/zone")),

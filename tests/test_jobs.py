@@ -92,3 +92,16 @@ def test_full_run_skips_finished_steps(spark, odd_dir, tmp_path):
     assert again.count() == 9
     staged = spark.read.parquet(f"{out}/staged/reports")
     assert staged.count() == feed.count()
+    # Year-pruned inputs give the same monthly and hourly results as the
+    # whole staged union would.
+    from blotter.sources.csv_lines import as_incident_reports
+    from blotter.sources.staging import read_staged_csv, read_staged_incidents
+    from blotter.schema import INCIDENT_COLUMNS
+
+    union = read_staged_incidents(spark, f"{out}/staged/reports").select(
+        *INCIDENT_COLUMNS
+    ).unionByName(as_incident_reports(read_staged_csv(spark, f"{out}/staged/csv_exports")))
+    monthly = spark.read.parquet(f"{out}/reports/monthly/result")
+    assert sorted(rows(monthly)) == sorted(rows(temporal.monthly_average(union)))
+    hourly = spark.read.parquet(f"{out}/reports/hourly/result")
+    assert sorted(rows(hourly), key=repr) == sorted(rows(temporal.hourly_totals(union)), key=repr)
