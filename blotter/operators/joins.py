@@ -18,12 +18,15 @@ def join_small(
 ) -> DataFrame:
     """Join ``large`` with a side expected to be small.
 
-    The small side is counted first (one cheap job over a small table). If it
-    is within ``row_limit`` it is broadcast, so the large side is joined in
-    place without a shuffle, whatever its key skew. Beyond the limit the join
-    is left to Spark's sort-merge plan, where adaptive execution splits skewed
-    partitions.
+    The small side is materialized once with ``checkpoint()`` (into the
+    cluster's checkpoint folder), so counting it and joining it do not
+    compute it twice when it is itself a query, such as a top-k list. If it
+    is within ``row_limit`` rows it is broadcast, so the large side is joined
+    in place without a shuffle, whatever its key skew. Beyond the limit the
+    join is left to Spark's sort-merge plan, where adaptive execution splits
+    skewed partitions.
     """
+    small = small.checkpoint()
     if small.count() <= row_limit:
         small = F.broadcast(small)
     return large.join(small, on, how)
