@@ -138,3 +138,25 @@ def test_date_recipes_strict_and_loose(spark):
         for r in calendar.with_sliced_year_month(df).collect()
     }
     assert sliced["1/2/2016"] == ("16", "1/") and sliced[""] == ("", "")
+
+
+def test_zero_fill_and_unknown_label_audit(spark):
+    from rows import report
+
+    from blotter.schema import POLICE_DISTRICT_SCHEMA
+
+    # Made-up reference list: two active districts and a retired one.
+    listed = spark.createDataFrame(
+        [(1, "SOUTHERN", "A", 9, True), (2, "QUIET", "B", 3, True), (3, "OLDTOWN", None, None, False)],
+        POLICE_DISTRICT_SCHEMA,
+    )
+    base = dt.datetime(2020, 1, 1)
+    labels = ["SOUTHERN", "SOUTHERN", " SOUTHERN", "Southern", "OLDTOWN", "NA", None]
+    reports = spark.createDataFrame(
+        [report(100 * (i + 1) + 1, base, pd_district=d) for i, d in enumerate(labels)],
+        edge_reports(spark).schema,
+    )
+    filled = [tuple(r) for r in counts.district_counts_with_zero_fill(reports, listed).collect()]
+    assert filled == [(1, "SOUTHERN", 2), (2, "QUIET", 0)]
+    audit = {r["label"]: r["num_of_crime"] for r in counts.unknown_label_audit(reports, listed).collect()}
+    assert audit == {" SOUTHERN": 1, "Southern": 1, "OLDTOWN": 1, "NA": 1, None: 1}
