@@ -91,7 +91,12 @@ def test_staging_replaces_output_on_rerun(spark, tmp_path):
 
 def test_csv_file_reader_keeps_doubled_quotes(spark, tmp_path):
     path = tmp_path / "export.csv"
-    path.write_text(HEADER + "\n" + LINES[1][2] + "\n", encoding="utf-8")
-    row = read_incident_csv(spark, str(path)).collect()[0]
-    assert row["descript"] == 'HIT, WITH "STICK"'
-    assert row["resolution"] == "ARREST, BOOKED" and row["x"] == "-122.4"
+    # Made-up export: a quoted field with doubled quotes and a comma must not
+    # shift the columns after it.
+    second = '7,FRAUD,"say ""hi"", ok",Monday,01/02/2016,09:05,PARK,NONE,2 ST,-122.5,37.8,701,,1'
+    path.write_text(HEADER + "\n" + LINES[1][2] + "\n" + second + "\n", encoding="utf-8")
+    rows = {r["pd_id"]: r for r in read_incident_csv(spark, str(path)).collect()}
+    assert rows["101"]["descript"] == 'HIT, WITH "STICK"'
+    assert rows["101"]["resolution"] == "ARREST, BOOKED" and rows["101"]["x"] == "-122.4"
+    assert rows["701"]["descript"] == 'say "hi", ok'
+    assert rows["701"]["district"] == "PARK" and rows["701"]["zone_b"] == "1"
