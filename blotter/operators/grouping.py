@@ -10,6 +10,7 @@ district or address never lands whole on one reducer.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -70,41 +71,34 @@ def share_of_group(
     parents = _cols(parent)
     total = F.sum(F.col(count_col)).over(Window.partitionBy(*parents))
     if not null_parent_has_total:
-        known = reduce_and([p.isNotNull() for p in parents])
+        known = reduce(lambda a, b: a & b, [p.isNotNull() for p in parents])
         total = F.when(known, total)
     return df.withColumn(total_name, total.cast("long")).withColumn(
         share_name, F.col(count_col) / F.col(total_name)
     )
 
 
-def reduce_and(conds: Sequence[Column]) -> Column:
-    out = conds[0]
-    for c in conds[1:]:
-        out = out & c
-    return out
+def _first_per_key(df: DataFrame, key: str, order: Column) -> DataFrame:
+    w = Window.partitionBy(key).orderBy(order)
+    return (
+        df.withColumn("__copy_rank", F.row_number().over(w))
+        .where(F.col("__copy_rank") == 1)
+        .drop("__copy_rank")
+    )
 
 
 def latest_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
     """One row per ``key``: the row with the greatest ``order_col``.
 
     Rows equal in ``key`` and ``order_col`` must be identical copies, so the
-    choice among them does not matter. One hash shuffle on ``key``; the
-    shuffle cannot be avoided by any deduplication, and a report id has only a
-    handful of copies, so no group is large.
+    choice among them does not matter. One hash shuffle on ``key``, which no
+    de-duplication can avoid; Spark keeps only each task's first copy per key
+    before that shuffle (a partial window group limit), so even a key with
+    many copies sends one row per task.
     """
-    w = Window.partitionBy(key).orderBy(F.col(order_col).desc())
-    return (
-        df.withColumn("__copy_rank", F.row_number().over(w))
-        .where(F.col("__copy_rank") == 1)
-        .drop("__copy_rank")
-    )
+    return _first_per_key(df, key, F.col(order_col).desc())
 
 
 def earliest_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
     """One row per ``key``: the row with the smallest ``order_col``."""
-    w = Window.partitionBy(key).orderBy(F.col(order_col).asc())
-    return (
-        df.withColumn("__copy_rank", F.row_number().over(w))
-        .where(F.col("__copy_rank") == 1)
-        .drop("__copy_rank")
-    )
+    return _first_per_key(df, key, F.col(order_col).asc())
