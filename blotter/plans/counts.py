@@ -261,12 +261,13 @@ FROM c
 def offenses_per_incident(df: DataFrame) -> DataFrame:
     """How many incidents hold 1, 2, 3, ... distinct offenses (report ids).
 
-    Distinct (incident, report id) pairs are found with a partial aggregate,
-    then counted per incident, then per count: three small shuffles, each
-    keyed so that no group exceeds a handful of rows.
+    Spark plans the distinct count as two aggregation levels: the
+    (incident, report id) pairs are de-duplicated with a partial aggregate
+    before their shuffle, then counted per incident with another partial
+    aggregate; every shuffle carries at most one row per key and task. A
+    small aggregate per count follows.
     """
-    pairs = df.select("incident_num", "pd_id").distinct()
-    per_incident = pairs.groupBy("incident_num").agg(F.count(F.lit(1)).alias("offenses"))
+    per_incident = df.groupBy("incident_num").agg(F.count_distinct("pd_id").alias("offenses"))
     return (
         per_incident.groupBy("offenses")
         .agg(F.count(F.lit(1)).alias("incidents"))
