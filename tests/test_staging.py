@@ -60,3 +60,13 @@ def test_increment_windows_restart_without_loss_or_doubles(spark, tmp_path):
     staged = read_incremental_stage(spark, path)
     expected = df.withColumn("the_year", F.right("date", F.lit(4)))
     assert keyed(staged) == keyed(expected)
+
+
+def test_year_reads_prune_partitions(spark, tmp_path):
+    path = str(tmp_path / "staged")
+    stage_incidents_by_year(feed(spark), path)
+    df = read_staged_incidents(spark, path, years=["2016"])
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
+    assert "PartitionFilters: [" in scan and "2016" in scan.split("PartitionFilters:")[1]
+    assert {r["the_year"] for r in df.collect()} == {"2016"}
