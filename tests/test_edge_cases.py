@@ -160,3 +160,12 @@ def test_zero_fill_and_unknown_label_audit(spark):
     assert filled == [(1, "SOUTHERN", 2), (2, "QUIET", 0)]
     audit = {r["label"]: r["num_of_crime"] for r in counts.unknown_label_audit(reports, listed).collect()}
     assert audit == {" SOUTHERN": 1, "Southern": 1, "OLDTOWN": 1, "NA": 1, None: 1}
+
+
+def test_preview_is_ordered_and_bounded(edge):
+    from blotter.sources.sinks import preview_incidents
+
+    rows = preview_incidents(edge, n=20).collect()
+    assert len(rows) == 12
+    assert [r["pd_id"] for r in rows] == sorted(r["pd_id"] for r in rows)
+    assert [r["pd_id"] for r in preview_incidents(edge, n=3).collect()] == [101, 201, 301]
