@@ -21,6 +21,8 @@ _RADIX = 0x9E3779B97F4A7C15
 _RADIX_INVERSE = pow(_RADIX, -1, 1 << 64)
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+_IS_MARK = np.zeros(256, bool)
+_IS_MARK[list(b"!\"'(),-.:;?[]")] = True
 
 
 class Words(NamedTuple):
@@ -75,8 +77,12 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return body, at - at[0]
 
 
-def split_words(column: pa.Array, fold_case: bool = True) -> Words:
-    """Find and hash every word of a string column."""
+def split_words(column: pa.Array, fold_case: bool = True, trim: bool = False) -> Words:
+    """Find and hash every word of a string column.
+
+    With ``trim``, up to two ASCII marks at a word's end and one at its start are left
+    out, unless nothing else would remain.
+    """
     data, at = text_bytes(column)
     if not len(data):
         none = np.zeros(0, np.int64)
@@ -89,8 +95,12 @@ def split_words(column: pa.Array, fold_case: bool = True) -> Words:
     edges = at[(at > 0) & (at < len(data))]
     starts[edges], ends[edges] = inside[edges], inside[edges - 1]
     begin, end = np.flatnonzero(starts), np.flatnonzero(ends)
-    hashes = range_hashes(data, begin, end, fold_case)
-    return Words(hashes, begin, end, np.searchsorted(begin, at), data, at)
+    rows = np.searchsorted(begin, at)
+    if trim:
+        for _ in range(2):
+            end = end - (_IS_MARK[data[end - 1]] & (end - begin > 1))
+        begin = begin + (_IS_MARK[data[begin]] & (end - begin > 1))
+    return Words(range_hashes(data, begin, end, fold_case), begin, end, rows, data, at)
 
 
 def range_hashes(
