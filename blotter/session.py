@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
@@ -41,18 +43,20 @@ def build_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs cut lineage and keep restart state there. The setting belongs to the
-    cluster; this library never invents a local fallback, so a missing value
-    is an error the caller must fix (tests set it to a scratch folder).
+    Jobs cut lineage and keep restart state there, so it must be the same folder in
+    every session. A folder set with ``SparkContext.setCheckpointDir`` is used too; Spark
+    adds a new subfolder to it per session, which is left out here. On a local master a
+    missing setting means a scratch folder for this session; on a cluster it is an error,
+    because no folder of one machine is shared.
     """
-    value = spark.conf.get(CHECKPOINT_KEY, None)
-    if not value:
-        value = spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
-    if not value:
-        # Set at run time with SparkContext.setCheckpointDir.
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError(
-            f"{CHECKPOINT_KEY} is not set; point it at a folder every executor can reach"
-        )
-    return value.rstrip("/")
+    context = spark.sparkContext
+    value = spark.conf.get(CHECKPOINT_KEY, None) or context.getConf().get(CHECKPOINT_KEY, None)
+    if value:
+        return value.rstrip("/")
+    if not context.getCheckpointDir():
+        if not context.master.startswith("local") or context.master.startswith("local-"):
+            raise RuntimeError(
+                f"{CHECKPOINT_KEY} is not set; point it at a folder every executor can reach"
+            )
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="blotter-"))
+    return context.getCheckpointDir().rpartition("/")[0]
