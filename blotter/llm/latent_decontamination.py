@@ -221,8 +221,17 @@ def _by_length(items: list[Item], space: np.ndarray) -> list[tuple[int, np.ndarr
     return found
 
 
+def _doubled(vectors: np.ndarray, most: int) -> list[np.ndarray]:
+    """Sums of 1, 2, 4, ... vectors in a row, up to ``most``, from every place on."""
+    tables = [vectors]
+    while 1 << len(tables) <= min(most, len(vectors)):
+        half = 1 << len(tables) - 1
+        tables.append(tables[-1][:-half] + tables[-1][half:])
+    return tables
+
+
 def _windows(
-    steps: int, rows: np.ndarray, vectors: np.ndarray
+    steps: int, rows: np.ndarray, tables: list[np.ndarray]
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Begin, end and unit vector of windows of ``steps`` steps, a quarter window apart."""
     at = np.arange(rows[-1])
@@ -233,10 +242,12 @@ def _windows(
     )
     begin = at[taken]
     end = np.minimum(begin + steps, last[taken])
-    total = vectors[begin]
-    for step in range(1, steps):
-        inside = np.minimum(begin + step, len(vectors) - 1)
-        total += np.where((begin + step < end)[:, None], vectors[inside], np.float32(0))
+    total = np.zeros((len(begin), tables[0].shape[1]), np.float32)
+    place, left = begin.copy(), end - begin
+    for power, table in enumerate(tables):
+        part = np.flatnonzero(left >> power & 1)
+        total[part] += np.take(table, place[part], axis=0)
+        place[part] += 1 << power
     return begin, end, _unit(total)
 
 
@@ -262,11 +273,12 @@ def search_leaks(documents: DataFrame, space: np.ndarray, items: list[Item]) ->
             if not len(words.hashes):
                 continue
             blocks, block, rows = _blocks(words, _STEP)
-            vectors = np.take(terms, blocks, axis=0).sum(axis=1)
+            longest = max((steps for steps, _, _ in groups), default=1)
+            tables = _doubled(np.take(terms, blocks, axis=0).sum(axis=1), longest)
             edge = np.searchsorted(block, np.arange(len(blocks) + 1))
             ids, best = batch["doc_id"].to_pylist(), {}
             for steps, own, wanted in groups:
-                begin, end, unit = _windows(steps, rows, vectors)
+                begin, end, unit = _windows(steps, rows, tables)
                 cosine = unit @ wanted
                 for window, k in np.argwhere(cosine >= MIN_COSINE).tolist():
                     item = known[own[k]]
