@@ -259,6 +259,24 @@ def _cut_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _equal_words(own: np.ndarray, other: np.ndarray) -> int:
+    """Equal words of two stretches of one length.
+
+    Where several words in a row differ, one side may have a word too many that it
+    makes up for later; such places are aligned by longest common subsequence.
+    """
+    same = own == other
+    equal, wrong = int(same.sum()), np.flatnonzero(~same)
+    if len(wrong) < 3:
+        return equal
+    for part in np.split(wrong, np.flatnonzero(np.diff(wrong) > SEED_WORDS) + 1):
+        low, high = int(part[0]), int(part[-1]) + 1
+        if 3 <= high - low <= _GAP_LIMIT:
+            equal += common_words(own[low:high].tolist(), other[low:high].tolist())
+            equal -= int(same[low:high].sum())
+    return equal
+
+
 def align_chain(
     own: np.ndarray, other: np.ndarray, segments: list[tuple[int, int, int]]
 ) -> tuple[int, int, int, int, int]:
@@ -270,13 +288,11 @@ def align_chain(
     for i, j, size in segments:
         if i > stop or j > other_stop:
             gap, other_gap = own[stop:i], other[other_stop:j]
-            if len(gap) == len(other_gap) and (same := int((gap == other_gap).sum())) >= 0.8 * len(
-                gap
-            ):
-                equal += same
+            if len(gap) == len(other_gap):
+                equal += _equal_words(gap, other_gap)
             elif max(len(gap), len(other_gap)) <= _GAP_LIMIT:
                 equal += common_words(gap.tolist(), other_gap.tolist())
-        equal += int((own[i : i + size] == other[j : j + size]).sum())
+        equal += _equal_words(own[i : i + size], other[j : j + size])
         stop, other_stop = i + size, j + size
     right, other_right, more = extend(own[stop:], other[other_stop:])
     return start, stop + right, other_start, other_stop + other_right, equal + more

@@ -194,8 +194,8 @@ def score_toxicity(documents: DataFrame, index: ExampleIndex | None) -> DataFram
                 keys, count = np.unique(owner * len(index.terms) + at[hit], return_counts=True)
                 owner, term = np.divmod(keys, len(index.terms))
                 value = (1 + np.log(count)) * index.weights[term]
-                cuts = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]]) if len(owner) else []
-                for begin, end in zip(cuts, [*cuts[1:], len(owner)], strict=True):
+                cuts = np.searchsorted(owner, np.unique(owner)).tolist()
+                for begin, end in zip(cuts, [*cuts[1:], len(owner)], strict=False):
                     own = value[begin:end] / np.linalg.norm(value[begin:end])
                     found[owner[begin]] = index.score(term[begin:end], own)
             score, ids, cosines = zip(*found, strict=True)
