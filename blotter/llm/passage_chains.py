@@ -402,7 +402,7 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
 
 
 def _merge_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join a document's overlapping spans, copies and first copies apart."""
+    """Join a document's overlapping spans; first copies only where no other copy is."""
     for table in whole_groups(batches, "doc_id"):
         doc, start, stop, first, is_first, alike = (column(table, x) for x in table.column_names)
         order = np.lexsort((start, is_first, doc))
@@ -416,16 +416,21 @@ def _merge_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shift = group * (int(stop.max()) + 1)
         reach = np.maximum.accumulate(stop + shift)
         head = np.flatnonzero(np.r_[True, (start + shift)[1:] >= reach[:-1]])
+        stop = np.maximum.reduceat(stop, head)
+        first, alike = np.minimum.reduceat(first, head), np.minimum.reduceat(alike, head)
+        doc, start, is_first = doc[head], start[head], is_first[head]
+        # A first copy of one passage that is itself a copy of another counts as a copy.
+        number = np.unique(doc, return_inverse=True)[1] * (int(stop.max()) + 1)
+        copies = np.flatnonzero(~is_first)
+        before = np.searchsorted((number + start)[copies], number + stop) - 1
+        covered = np.zeros(len(doc), bool)
+        covered[before >= 0] = (
+            (number + stop)[copies][before[before >= 0]] > (number + start)[before >= 0]
+        )
+        kept = np.flatnonzero(~is_first | ~covered)
+        columns = (doc, start, stop, first, is_first, alike)
         yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(doc[head]),
-                pa.array(start[head]),
-                pa.array(np.maximum.reduceat(stop, head)),
-                pa.array(np.minimum.reduceat(first, head)),
-                pa.array(is_first[head]),
-                pa.array(np.minimum.reduceat(alike, head)),
-            ],
-            names=["doc_id", "start", "stop", "first_id", "is_first", "similarity"],
+            [pa.array(x[kept]) for x in columns], names=table.column_names
         )
 
 
