@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from blotter.functions.keys import _col
 
-PADDED_DATE = r"^\d{2}/\d{2}/\d{4}$"
-LOOSE_DATE = r"^\d{1,2}/\d{1,2}/\d{4}$"
-PADDED_TIME = r"^([01]\d|2[0-3]):[0-5]\d$"
-TWO_DIGIT_YEAR_STAMP = r"^\d{2}/\d{2}/\d{2} \d{2}:\d{2}$"
+PADDED_DATE = r"^\d{2}/\d{2}/\d{4}\z"
+LOOSE_DATE = r"^\d{1,2}/\d{1,2}/\d{4}\z"
+PADDED_TIME = r"^([01]\d|2[0-3]):[0-5]\d\z"
+TWO_DIGIT_YEAR_STAMP = r"^\d{2}/\d{2}/\d{2} \d{2}:\d{2}\z"
 
 
 def padded_date(date: str | Column = "date") -> Column:

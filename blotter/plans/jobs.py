@@ -137,7 +137,8 @@ def patrol_allocation_report(
         k,
     )
     profiles.write.mode("overwrite").partitionBy("district").parquet(f"{out}/district_profiles")
-    written = df.sparkSession.read.parquet(f"{out}/district_profiles")
+    # With the schema given, a label such as 101 stays a string.
+    written = df.sparkSession.read.schema(profiles.schema).parquet(f"{out}/district_profiles")
     return written.select(
         "the_hour", "district", "category", "num_of_crime", "the_rank"
     ).orderBy("district", "the_hour", "the_rank")
@@ -198,21 +199,26 @@ def zone_report(
 
 # ----------------------------------------------------------------- full run
 
-RUN_LOG = "_run_log"
+RUN_LOG = "_runs"
+LAST_STEP = "validation"
 
 
-def _finished_steps(spark: SparkSession, out: str) -> set[str]:
+def _current_run(spark: SparkSession, out: str) -> tuple[int, set[str]]:
+    """The run to go on with and its finished steps; a new one once the last is complete."""
     try:
         log = spark.read.parquet(f"{out}/{RUN_LOG}")
     except AnalysisException:
-        return set()
-    # The log has one row per finished step: a handful of rows.
-    return {row["step"] for row in log.select("step").collect()}
+        return 1, set()
+    run = log.agg(F.max("run")).first()[0]
+    # A handful of rows: one per step.
+    steps = {row["step"] for row in log.where(F.col("run") == run).select("step").collect()}
+    return (run + 1, set()) if LAST_STEP in steps else (run, steps)
 
 
-def _record_step(spark: SparkSession, out: str, step: str) -> None:
+def _record_step(spark: SparkSession, out: str, run: int, step: str) -> None:
     row = spark.createDataFrame(
-        [(step, dt.datetime.now(dt.timezone.utc))], "step string, finished_at timestamp"
+        [(run, step, dt.datetime.now(dt.timezone.utc))],
+        "run int, step string, finished_at timestamp",
     )
     row.coalesce(1).write.mode("append").parquet(f"{out}/{RUN_LOG}")
 
@@ -223,11 +229,13 @@ def full_analysis_run(spark: SparkSession, lines: DataFrame, feed: DataFrame, ou
     Steps: stage the CSV export lines (quarantining bad lines), stage the
     report feed by year, then run the district, monthly, hourly, patrol,
     resolution and zone jobs and the validation split over the union of both
-    staged tables. Each finished step is appended to ``<out>/_run_log``; a
-    rerun skips logged steps and redoes an interrupted one, whose outputs it
-    replaces. Returns the run log.
+    staged tables. Each finished step is appended to ``<out>/_runs``. A call after
+    an interrupted run goes on with it: it skips the logged steps and redoes the
+    interrupted one, whose outputs it replaces. A call after a complete run starts a
+    new one, which stages and reports the inputs as they are then. Returns the log of
+    the run.
     """
-    done = _finished_steps(spark, out)
+    number, done = _current_run(spark, out)
     staged_csv = f"{out}/staged/csv_exports"
     staged_feed = f"{out}/staged/reports"
 
@@ -257,7 +265,7 @@ def full_analysis_run(spark: SparkSession, lines: DataFrame, feed: DataFrame, ou
         ("resolution_report", lambda: resolution_report(reports(), f"{out}/reports/resolution")),
         ("zone_report", lambda: zone_report(reports(), f"{out}/reports/zone")),
         (
-            "validation",
+            LAST_STEP,
             lambda: quality.split_valid_reports(
                 reports(), f"{out}/reports/clean", f"{out}/quarantine/reports"
             ),
@@ -271,5 +279,6 @@ def full_analysis_run(spark: SparkSession, lines: DataFrame, feed: DataFrame, ou
             # The jobs return their headline result lazily; write it beside
             # the job's other outputs so the step's work is complete.
             write_table(result, f"{out}/reports/{name.removesuffix('_report')}/result")
-        _record_step(spark, out, name)
-    return spark.read.parquet(f"{out}/{RUN_LOG}").orderBy("finished_at")
+        _record_step(spark, out, number, name)
+    log = spark.read.parquet(f"{out}/{RUN_LOG}").where(F.col("run") == number)
+    return log.select("step", "finished_at").orderBy("finished_at")

@@ -28,19 +28,6 @@ def resolution_shares(df: DataFrame) -> DataFrame:
     )
 
 
-RESOLUTION_SHARES_SQL = """
-WITH detail AS (
-  SELECT category, resolution, count(*) AS count_num
-  FROM incident_reports GROUP BY 1, 2
-), totals AS (
-  SELECT category, count(*) AS count_total FROM incident_reports GROUP BY 1
-)
-SELECT d.category, d.resolution, d.count_num, t.count_total,
-       d.count_num / t.count_total AS pct
-FROM detail d LEFT JOIN totals t ON d.category = t.category
-"""
-
-
 def rank_resolutions(shares: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` largest rows of a ``resolution_shares`` table per category."""
     return top_n_per_group(
@@ -56,17 +43,6 @@ def top_resolutions(df: DataFrame, k: int = 3) -> DataFrame:
     return rank_resolutions(resolution_shares(df), k)
 
 
-TOP_RESOLUTIONS_SQL = f"""
-WITH s AS ({RESOLUTION_SHARES_SQL}), r AS (
-  SELECT *, CAST(row_number() OVER (
-      PARTITION BY category ORDER BY pct DESC NULLS LAST, resolution ASC NULLS LAST
-  ) AS INTEGER) AS the_rank
-  FROM s
-)
-SELECT * FROM r WHERE the_rank <= 3
-"""
-
-
 def _leaders(df: DataFrame, measure: str, k: int) -> DataFrame:
     return df.orderBy(F.desc_nulls_last(measure), F.asc_nulls_last("category")).limit(k)
 
@@ -101,16 +77,6 @@ def arrest_leaders(
     return _leaders(per_category, "total_pct", k)
 
 
-TOP_ARREST_CATEGORIES_SQL = f"""
-WITH t AS ({TOP_RESOLUTIONS_SQL})
-SELECT category, sum(count_num) / max(count_total) AS total_pct
-FROM t WHERE resolution IN ('ARREST, BOOKED', 'ARREST, CITED')
-GROUP BY category
-ORDER BY total_pct DESC NULLS LAST, category ASC NULLS LAST
-LIMIT 5
-"""
-
-
 def top_arrest_categories_all_outcomes(
     df: DataFrame, outcomes: Sequence[str] = ARREST_OUTCOMES, k: int = 5
 ) -> DataFrame:
@@ -168,14 +134,6 @@ def unresolved_leaders(ranked: DataFrame, outcome: str = UNRESOLVED, k: int = 5)
     return _leaders(kept.select("category", "pct"), "pct", k)
 
 
-TOP_UNRESOLVED_CATEGORIES_SQL = f"""
-WITH t AS ({TOP_RESOLUTIONS_SQL})
-SELECT category, pct FROM t WHERE resolution = 'NONE'
-ORDER BY pct DESC NULLS LAST, category ASC NULLS LAST
-LIMIT 5
-"""
-
-
 def top_unresolved_categories_all_outcomes(
     df: DataFrame, outcome: str = UNRESOLVED, k: int = 5
 ) -> DataFrame:

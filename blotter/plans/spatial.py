@@ -67,12 +67,33 @@ def weighted_locations(df: DataFrame) -> DataFrame:
     return city_points(df).groupBy("px", "py").agg(F.count(F.lit(1)).cast("double").alias("w"))
 
 
+def _exact(axis: str) -> Column:
+    """A coordinate times its location's rows, as a decimal."""
+    return F.col(axis).cast("decimal(16,12)") * F.col("w").cast("decimal(16,0)")
+
+
+def _refill(points: DataFrame, centers: list[tuple], k: int) -> list[tuple]:
+    """Replace the centers of emptied clusters by the locations farthest from any center."""
+    while len(centers) < k:
+        distance = F.least(
+            *(F.pow(F.col("px") - x, 2) + F.pow(F.col("py") - y, 2) for x, y in centers),
+            F.lit(float("inf")),
+        )
+        far = points.select("px", "py", distance.alias("d")).where("d > 0")
+        row = far.orderBy(F.desc("d"), "px", "py").first()
+        if row is None:  # fewer locations than clusters
+            break
+        centers = [*centers, (row["px"], row["py"])]
+    return centers
+
+
 def _lloyd_step(points: DataFrame, centers: list[tuple[float, float]]) -> list[tuple]:
     """Assign locations to the nearest center; (id, mean x, mean y, rows) per cluster."""
     assigned = points.withColumn("cluster_id", _nearest(centers))
     stats = assigned.groupBy("cluster_id").agg(
-        (F.sum(F.col("px") * F.col("w")) / F.sum("w")).alias("center_x"),
-        (F.sum(F.col("py") * F.col("w")) / F.sum("w")).alias("center_y"),
+        # Exact sums: the same assignment gives the same center in any order of rows.
+        (F.sum(_exact("px")).cast("double") / F.sum("w")).alias("center_x"),
+        (F.sum(_exact("py")).cast("double") / F.sum("w")).alias("center_y"),
         F.sum("w").cast("long").alias("rows"),
     )
     # At most k rows.
@@ -80,7 +101,7 @@ def _lloyd_step(points: DataFrame, centers: list[tuple[float, float]]) -> list[t
 
 
 def hotspot_clusters(
-    df: DataFrame, k: int = 8, seed: int = 7, max_rounds: int = 100
+    df: DataFrame, k: int = 8, seed: int = 7
 ) -> DataFrame:
     """``k`` spatial hotspots: each center is the mean of the points nearest it.
 
@@ -103,18 +124,9 @@ def hotspot_clusters(
         ).fit(features)
         centers = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
         stats = _lloyd_step(points, centers)
-        for _ in range(max_rounds):
-            updated = [(s[1], s[2]) for s in stats]
-            if len(updated) < len(centers):
-                raise RuntimeError("a hotspot lost all its points; try another seed")
-            nxt = _lloyd_step(points, updated)
-            if [s[3] for s in nxt] == [s[3] for s in stats] and all(
-                abs(a[1] - b[1]) <= 1e-12 and abs(a[2] - b[2]) <= 1e-12
-                for a, b in zip(nxt, stats)
-            ):
-                stats = nxt
-                break
-            centers, stats = updated, nxt
+        # The cost falls with every change of the assignment, so this ends.
+        while (updated := _refill(points, [(s[1], s[2]) for s in stats], k)) != centers:
+            centers, stats = updated, _lloyd_step(points, updated)
         rows = [(int(s[0]), float(s[1]), float(s[2]), int(s[3])) for s in stats]
     finally:
         points.unpersist()

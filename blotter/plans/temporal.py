@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import (
+    loose_date,
     occurrence_epoch_seconds,
     padded_date,
     two_digit_year_stamp,
@@ -330,20 +331,27 @@ FROM d GROUP BY the_year ORDER BY the_year
 
 
 def busiest_days(df: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` calendar days (date text as stored) with the most rows.
+    """The ``k`` calendar days with the most rows, and the mean of all days with rows.
 
     Spikes on single days (holiday shopping days, events) stand out against
-    the daily average; ties go to the earlier text. NULL dates are left out.
-    Partial aggregation keeps one row per day and task before the shuffle,
-    and the top ``k`` is taken per task before the final merge.
+    ``mean_per_day``; ties go to the earlier day. ``1/2/2016`` and ``01/02/2016`` are one
+    day; rows whose date does not parse are left out. The window for the mean holds one
+    row per calendar day.
     """
-    per_day = count_by(df.where(F.col("date").isNotNull()), "date")
+    days = df.select(loose_date("date").alias("date")).where(F.col("date").isNotNull())
+    per_day = count_by(days, "date").withColumn(
+        "mean_per_day", F.avg("num_of_crime").over(Window.partitionBy())
+    )
     return per_day.orderBy(F.desc("num_of_crime"), F.asc("date")).limit(k)
 
 
 BUSIEST_DAYS_SQL = """
-SELECT date, count(*) AS num_of_crime
-FROM incident_reports WHERE date IS NOT NULL
+WITH d AS (
+  SELECT CAST(try_strptime(date, '%m/%d/%Y') AS DATE) AS date
+  FROM incident_reports WHERE regexp_full_match(date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+)
+SELECT date, count(*) AS num_of_crime, avg(count(*)) OVER () AS mean_per_day
+FROM d WHERE date IS NOT NULL
 GROUP BY date
 ORDER BY num_of_crime DESC, date
 LIMIT 10

@@ -122,8 +122,9 @@ def stage_incident_increment(
 
     The rows go to partitions ``the_year=<y>/load_window=<window>``, written
     with dynamic partition overwrite: a rerun of the window replaces its own
-    partitions and nothing else. A window already in the ledger is not
-    written again. Returns the window's rows (with ``the_year``).
+    partitions and nothing else, so rows that reached the input meanwhile are in the
+    table after it. A window that overlaps a different one in the ledger would stage
+    rows twice and is refused. Returns the window's rows (with ``the_year``).
     """
     if not since < until:
         raise ValueError("since must be earlier than until")
@@ -135,15 +136,20 @@ def stage_incident_increment(
         )
     )
     ledger = finished_windows(spark, path)
-    done = ledger is not None and ledger.where(F.col("window") == name).limit(1).count() > 0
+    done = False
+    if ledger is not None:
+        meets = (F.col("since") < F.lit(until)) & (F.col("until") > F.lit(since))
+        if not ledger.where(meets & (F.col("window") != name)).isEmpty():
+            raise ValueError(f"load window {name} overlaps another one")
+        done = not ledger.where(F.col("window") == name).isEmpty()
+    (
+        increment.withColumn(LOAD_WINDOW, F.lit(name))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(YEAR_PARTITION, LOAD_WINDOW)
+        .parquet(path)
+    )
     if not done:
-        (
-            increment.withColumn(LOAD_WINDOW, F.lit(name))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(YEAR_PARTITION, LOAD_WINDOW)
-            .parquet(path)
-        )
         record = spark.createDataFrame(
             [(name, since, until, dt.datetime.now(dt.timezone.utc))],
             "window string, since timestamp, until timestamp, finished_at timestamp",

@@ -188,19 +188,23 @@ def start_late_report_alerts(
 # ------------------------------------------------------------------- windows
 
 
-def hourly_district_windows(stream: DataFrame, lateness: str = "2 hours") -> DataFrame:
+def hourly_district_windows(stream: DataFrame, lateness: str = "7 days") -> DataFrame:
     """Counts per district in one-hour windows of occurrence time.
 
-    The watermark trails the latest occurrence seen by ``lateness``. A window
-    is emitted once the watermark passes its end. A report is dropped as late
-    when it is older than the watermark reached before its micro-batch
-    began (Spark measures lateness against the previous batch's watermark).
-    Only rows with a valid occurrence take part.
+    A report counts if it arrived within ``lateness`` of its occurrence. That is
+    decided row by row, so the counts do not depend on how the feed is cut into
+    micro-batches. The watermark trails the latest occurrence by the same time: with
+    reports in order of arrival it never drops one that counts. A window is emitted
+    once the watermark passes its end. Rows without a valid occurrence, or with one
+    after their arrival (mistyped future dates), take no part.
     """
     occurred = F.timestamp_seconds(occurrence_epoch_seconds("date", "time"))
     return (
-        stream.select(occurred.alias("occurred_at"), F.col("pd_district").alias("district"))
-        .where(F.col("occurred_at").isNotNull())
+        stream.select(
+            occurred.alias("occurred_at"), F.col("pd_district").alias("district"), "ingested_at"
+        )
+        .where(F.col("ingested_at") >= F.col("occurred_at"))
+        .where(F.col("ingested_at") <= F.col("occurred_at") + F.expr(f"INTERVAL {lateness}"))
         .withWatermark("occurred_at", lateness)
         .groupBy(F.window("occurred_at", "1 hour"), "district")
         .agg(F.count(F.lit(1)).alias("num_of_crime"))
@@ -217,7 +221,7 @@ def start_hourly_district_windows(
     stream: DataFrame,
     table_path: str,
     checkpoint: str,
-    lateness: str = "2 hours",
+    lateness: str = "7 days",
     trigger: dict = AVAILABLE_NOW,
 ) -> StreamingQuery:
     """Write each closed hourly district window once."""

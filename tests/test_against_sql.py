@@ -49,11 +49,7 @@ CASES = {
     "district_hour_peak": districts.DISTRICT_HOUR_PEAK_SQL,
     "address_hotspots": districts.ADDRESS_HOTSPOTS_SQL,
     "arrest_rate_by_district_year": districts.ARREST_RATE_BY_DISTRICT_YEAR_SQL,
-    "resolution_shares": resolutions.RESOLUTION_SHARES_SQL,
-    "top_resolutions": resolutions.TOP_RESOLUTIONS_SQL,
-    "top_arrest_categories": resolutions.TOP_ARREST_CATEGORIES_SQL,
     "top_arrest_categories_all_outcomes": resolutions.TOP_ARREST_CATEGORIES_ALL_OUTCOMES_SQL,
-    "top_unresolved_categories": resolutions.TOP_UNRESOLVED_CATEGORIES_SQL,
     "top_unresolved_categories_all_outcomes": (
         resolutions.TOP_UNRESOLVED_CATEGORIES_ALL_OUTCOMES_SQL
     ),

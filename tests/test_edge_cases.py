@@ -169,3 +169,34 @@ def test_preview_is_ordered_and_bounded(edge):
     assert len(rows) == 12
     assert [r["pd_id"] for r in rows] == sorted(r["pd_id"] for r in rows)
     assert [r["pd_id"] for r in preview_incidents(edge, n=3).collect()] == [101, 201, 301]
+
+
+def test_resolution_shares_of_hand_built_rows(spark):
+    from blotter.plans.resolutions import resolution_shares
+
+    got = {(r["category"], r["resolution"]): r["pct"] for r in resolution_shares(edge_reports(spark)).collect()}
+    assert got[("LARCENY/THEFT", "NONE")] == 3 / 8
+    assert got[("ASSAULT", None)] == 1 / 3
+    assert got[(None, "NONE")] is None
+
+
+def test_busiest_days_join_spellings_of_a_date(spark):
+    from blotter.plans.temporal import busiest_days
+
+    dates = [("1/2/2016",), ("01/02/2016",), ("01/03/2016",), ("02/30/2016",), (None,)]
+    got = busiest_days(spark.createDataFrame(dates, "date string"), k=1).collect()
+    assert [(str(r["date"]), r["num_of_crime"], r["mean_per_day"]) for r in got] == [("2016-01-02", 2, 1.5)]
+
+
+def test_times_with_a_line_break_are_not_valid(spark):
+    from blotter.functions.dates import two_digit_year_stamp, valid_time
+
+    table = spark.createDataFrame([("09:05\n", "01/02/16 09:05\n")], "t string, s string")
+    assert tuple(table.select(valid_time("t"), two_digit_year_stamp("s")).first()) == (False, None)
+
+
+def test_an_emptied_hotspot_gets_the_farthest_location(spark):
+    from blotter.plans.spatial import _refill
+
+    points = spark.createDataFrame([(0.0, 0.0), (1.0, 0.0), (5.0, 0.0)], "px double, py double")
+    assert _refill(points, [(0.5, 0.0)], 2) == [(0.5, 0.0), (5.0, 0.0)]

@@ -82,12 +82,14 @@ def test_patrol_resolution_and_zone_reports(spark, reports, tmp_path):
     assert len([d for d in trend_dirs if d.startswith("category=")]) == 3
 
 
-def test_full_run_skips_finished_steps(spark, odd_dir, tmp_path):
+def test_full_run_sees_new_reports(spark, odd_dir, tmp_path):
     out = str(tmp_path)
     lines, feed = catalog.csv_lines(spark, odd_dir), catalog.incidents(spark, odd_dir)
     log = jobs.full_analysis_run(spark, lines, feed, out)
     steps = [r["step"] for r in log.collect()]
     assert len(steps) == len(set(steps)) == 9
+    # The feed grows; the next run stages and reports what is there then.
+    feed = feed.union(feed.orderBy("pd_id").limit(40))
     again = jobs.full_analysis_run(spark, lines, feed, out)
     assert again.count() == 9
     staged = spark.read.parquet(f"{out}/staged/reports")

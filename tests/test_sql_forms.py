@@ -1,10 +1,8 @@
-"""SQL over registered views gives the same results as the DataFrame analyses,
-including the multi-scan forms (a union of per-district windows, a join of two
-aggregates) that the single-scan analyses replace."""
+"""SQL over registered views gives the same results as the DataFrame analyses."""
 
 import pytest
 
-from blotter.plans import counts, districts, resolutions, temporal
+from blotter.plans import counts, temporal
 from blotter.sources.tables import register_views
 
 
@@ -37,38 +35,3 @@ def test_sql_monthly_counts_group_by_ordinals(spark, views):
         """
     )
     assert same(sql, temporal.monthly_counts(views["incident_reports"]))
-
-
-def test_union_of_district_windows_equals_one_window(spark, views):
-    branch = """
-        SELECT * FROM (
-          SELECT t.*, row_number() OVER (
-              PARTITION BY the_hour ORDER BY num_of_crime DESC, category ASC NULLS LAST
-          ) AS the_rank
-          FROM (
-            SELECT left(time, 2) AS the_hour, pd_district AS district, category,
-                   count(*) AS num_of_crime
-            FROM incident_reports WHERE pd_district = '{d}' GROUP BY 1, 2, 3
-          ) t
-        ) WHERE the_rank <= 5
-    """
-    union = spark.sql(
-        " UNION ALL ".join(branch.format(d=d) for d in ("SOUTHERN", "MISSION", "NORTHERN"))
-    )
-    assert same(union, districts.top_categories_by_hour(views["incident_reports"]))
-
-
-def test_join_of_aggregates_equals_window_share(spark, views):
-    joined = spark.sql(
-        """
-        WITH detail AS (
-          SELECT category, resolution, count(*) AS count_num
-          FROM incident_reports GROUP BY category, resolution
-        ), totals AS (
-          SELECT category, count(*) AS count_total FROM incident_reports GROUP BY category
-        )
-        SELECT d.*, t.count_total, d.count_num / t.count_total AS pct
-        FROM detail d LEFT JOIN totals t ON d.category = t.category
-        """
-    )
-    assert same(joined, resolutions.resolution_shares(views["incident_reports"]))

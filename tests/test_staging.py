@@ -2,6 +2,10 @@
 
 import datetime as dt
 
+import pytest
+
+from rows import edge_reports
+
 from pyspark.sql import functions as F
 
 from blotter.schema import INCIDENT_COLUMNS, INCIDENT_SCHEMA
@@ -70,3 +74,13 @@ def test_year_reads_prune_partitions(spark, tmp_path):
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "PartitionFilters: [" in scan and "2016" in scan.split("PartitionFilters:")[1]
     assert {r["the_year"] for r in df.collect()} == {"2016"}
+
+
+def test_a_load_window_run_again_takes_rows_that_came_meanwhile(spark, tmp_path):
+    path, reports = str(tmp_path), edge_reports(spark)
+    since, until = dt.datetime(2000, 1, 1), dt.datetime(2100, 1, 1)
+    stage_incident_increment(reports.where("pd_id < 500"), path, since, until)
+    stage_incident_increment(reports, path, since, until)
+    assert read_incremental_stage(spark, path).count() == reports.count()
+    with pytest.raises(ValueError, match="overlaps"):
+        stage_incident_increment(reports, path, since, dt.datetime(2050, 1, 1))

@@ -107,36 +107,35 @@ def test_late_alerts_and_closed_windows(spark, landed):
     )
 
 
-def test_hourly_windows_close_and_drop_late_arrivals(spark, tmp_path):
-    folder = str(tmp_path)
-    day = "06/01/2018"
-    files = [
-        [
-            report(1001, T0, date=day, time="10:05", pd_district="X"),
-            report(1101, T0, date=day, time="10:50", pd_district="X"),
-            report(1201, T0, date=day, time="10:50", pd_district="Y"),
-            report(1301, T0, date=day, time="14:00", pd_district="X"),
-        ],
-        [report(1401, T0 + dt.timedelta(days=1), date=day, time="16:30", pd_district="X")],
-        [
-            # Occurred 10:15, arrives after the watermark passed 12:00: dropped.
-            report(1501, T0 + dt.timedelta(days=2), date=day, time="10:15", pd_district="X"),
-            report(1601, T0 + dt.timedelta(days=2), date=day, time="18:00", pd_district="X"),
-        ],
+@pytest.mark.parametrize("files", [1, 4])
+def test_hourly_windows_count_the_same_in_one_file_and_in_many(spark, tmp_path, files):
+    folder, day = str(tmp_path), dt.datetime(2018, 6, 1, tzinfo=dt.timezone.utc)
+    arrivals = [  # occurred, minutes until it arrived, district
+        ("10:05", 5, "X"),
+        ("10:50", 10, "X"),
+        ("10:50", 40, "Y"),
+        ("14:00", 5, "X"),
+        ("16:30", 10, "X"),
+        ("10:15", 405, "X"),  # beyond the allowance
+        ("18:00", 10, "X"),
+        ("23:00", -290, "X"),  # a mistyped time after the arrival
     ]
-    for i, rows_ in enumerate(files):
-        spark.createDataFrame(rows_, INCIDENT_SCHEMA).coalesce(1).write.parquet(
-            f"{folder}/land/{i:03d}"
+    rows_ = []
+    for k, (time, delay, district) in enumerate(arrivals):
+        hour, minute = map(int, time.split(":"))
+        arrived = day + dt.timedelta(hours=hour, minutes=minute + delay)
+        rows_.append(
+            report(100 * k + 1001, arrived, date="06/01/2018", time=time, pd_district=district)
         )
+    size = -(-len(rows_) // files)
+    for i in range(files):
+        part = spark.createDataFrame(rows_[i * size : (i + 1) * size], INCIDENT_SCHEMA)
+        part.coalesce(1).write.parquet(f"{folder}/land/{i:03d}")
     streams.drain(
         streams.start_hourly_district_windows(
             stream_of(spark, folder), f"{folder}/w", f"{folder}/cw", lateness="2 hours"
         )
     )
-    got = {
-        (r["window_start"].hour, r["district"]): r["num_of_crime"]
-        for r in spark.read.parquet(f"{folder}/w").collect()
-    }
-    # Windows up to 15:00 closed (watermark 16:00 at the end); 16:00 and
-    # 18:00 are still open, and the late 10:15 report is not counted.
-    assert got == {(10, "X"): 2, (10, "Y"): 1, (14, "X"): 1}
+    got = spark.read.parquet(f"{folder}/w").selectExpr("hour(window_start)", "district", "num_of_crime")
+    # The watermark ends at 16:00; the windows of 16:00 and 18:00 are still open.
+    assert set(map(tuple, got.collect())) == {(10, "X", 2), (10, "Y", 1), (14, "X", 1)}
