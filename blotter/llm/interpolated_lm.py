@@ -33,7 +33,7 @@ from blotter.llm.storage import written
 from blotter.llm.words import group_sums, mix, slices, split_words
 
 #: Words in a block, about; a longer text has a block of its own.
-BLOCK_WORDS = 1 << 21
+BLOCK_WORDS = 1 << 20
 _START, _END = np.uint64(1), np.uint64(2)
 _RADIX = np.uint64(0x9E3779B97F4A7C15)
 #: Log frequencies are rounded to this part of a power of ten while learning weights.
