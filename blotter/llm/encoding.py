@@ -15,7 +15,7 @@ import struct
 from tokenizers import Tokenizer
 
 #: Pieces that a worker remembers; when it has more, it starts again.
-_REMEMBERED = 900_000
+_REMEMBERED = 400_000
 _WHITE = "\t\n\v\f\r \x85\xa0  -     　"
 _PIECES = re.compile(f" ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]")
 #: White space besides the space and the line break, and what Python alone counts as such.
