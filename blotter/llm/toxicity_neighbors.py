@@ -8,7 +8,7 @@ the result is exact. Neighbours vote with their cosine as weight, against one vo
 the rate among examples without any such term, which is also the score of such texts.
 
 Defined results: null and empty texts have no terms; repeated rows get equal scores;
-ties go to the block and example that come first; without examples the score is zero;
+of equally near examples those found first count; without examples the score is zero;
 columns besides id, text and label are ignored.
 """
 
@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.llm.groups import spread
 from blotter.llm.storage import written
 from blotter.llm.words import mix, slices, split_words
 
@@ -32,6 +33,8 @@ NEIGHBORS = 15
 #: Likelihood ratio that a term needs: about one chance in a hundred thousand.
 MIN_EVIDENCE = 20.0
 BLOCK = 64
+#: Blocks that a search reads first; every further step reads twice as many.
+_FIRST_BLOCKS = 8
 #: Weight of the rate among examples without terms.
 _PRIOR_VOTES = 1.0
 
@@ -93,21 +96,25 @@ class ExampleIndex:
     def nearest(self, term: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places and cosines of the nearest examples to a unit vector."""
         bound = value @ self.top[term]
+        order = np.argsort(-bound, kind="stable")
         found, cosine = np.zeros(0, int), np.zeros(0)
-        starts = term * (self.blocks + 1)
-        for block in np.argsort(-bound, kind="stable"):
+        done, wave = 0, _FIRST_BLOCKS
+        while done < len(order):
             limit = cosine[-1] if len(cosine) == NEIGHBORS else 0.0
-            if bound[block] <= limit:
+            if bound[order[done]] <= limit:
                 break
-            score = np.zeros(BLOCK)
-            for k, weight in zip(starts + block, value, strict=True):
-                part = slice(self.cuts[k], self.cuts[k + 1])
-                score[self.at[part] - block * BLOCK] += weight * self.value[part]
-            hit = np.flatnonzero(score)
-            found = np.concatenate([found, hit + block * BLOCK])
-            cosine = np.concatenate([cosine, score[hit]])
+            blocks = order[done : done + wave]
+            lists = (term[:, None] * (self.blocks + 1) + blocks).ravel()
+            postings, which = spread(self.cuts[lists], self.cuts[lists + 1])
+            score = np.bincount(
+                self.at[postings], value[which // len(blocks)] * self.value[postings]
+            )
+            places = np.flatnonzero(score > limit)
+            found = np.concatenate([found, places])
+            cosine = np.concatenate([cosine, score[places]])
             best = np.lexsort((found, -cosine))[:NEIGHBORS]
             found, cosine = found[best], cosine[best]
+            done, wave = done + wave, 2 * wave
         return found, cosine
 
     def score(self, term: np.ndarray, value: np.ndarray) -> tuple[float, list, list]:
