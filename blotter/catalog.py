@@ -232,6 +232,14 @@ def category_arrest_trend(spark, folder):
     return resolutions.category_arrest_trend(incidents(spark, folder))
 
 
+def unresolved_backlog_by_month(spark, folder):
+    return resolutions.unresolved_backlog_by_month(incidents(spark, folder))
+
+
+def category_pairs_in_incidents(spark, folder):
+    return counts.category_pairs_in_incidents(incidents(spark, folder))
+
+
 # -------------------------------------------------------------------- zones
 
 

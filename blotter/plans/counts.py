@@ -282,3 +282,39 @@ WITH i AS (
 )
 SELECT offenses, count(*) AS incidents FROM i GROUP BY offenses ORDER BY offenses
 """
+
+
+def category_pairs_in_incidents(df: DataFrame) -> DataFrame:
+    """Categories that occur together in one incident, with the strength of the link.
+
+    ``lift`` compares the incidents that hold both with what independent categories
+    would give. Incidents are first counted by their set of categories, so pairs are
+    made once per distinct set and not once per incident.
+    """
+    held = df.where(F.col("category").isNotNull()).groupBy("incident_num")
+    sets = (
+        held.agg(F.array_sort(F.collect_set("category")).alias("held"))
+        .groupBy("held")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    singles = (
+        sets.select(F.explode("held").alias("category"), "n")
+        .groupBy("category")
+        .agg(F.sum("n").alias("n"))
+    )
+    later = F.slice("held", F.col("at") + 2, F.size("held"))
+    pairs = (
+        sets.select("held", "n", F.posexplode("held").alias("at", "category_a"))
+        .select("n", "category_a", F.explode(later).alias("category_b"))
+        .groupBy("category_a", "category_b")
+        .agg(F.sum("n").alias("incidents"))
+    )
+    total = sets.agg(F.sum("n").cast("double")).scalar()
+    return (
+        pairs.join(singles.toDF("category_a", "incidents_a"), "category_a")
+        .join(singles.toDF("category_b", "incidents_b"), "category_b")
+        .select("category_a", "category_b", "incidents", "incidents_a", "incidents_b")
+        .withColumn(
+            "lift", F.col("incidents") / F.col("incidents_a") * total / F.col("incidents_b")
+        )
+    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.keys import year_text
@@ -237,3 +237,42 @@ WHERE regexp_full_match(right(date, 4), '[0-9]{4}')
 GROUP BY 1, 2
 ORDER BY category NULLS LAST, the_year
 """
+
+
+def unresolved_backlog_by_month(df: DataFrame, outcome: str = UNRESOLVED) -> DataFrame:
+    """Reports received and still unresolved at the end of each month, as known then.
+
+    A report counts with the latest copy that had arrived by the end of the month (UTC).
+    Each report adds its changes to the months in which copies of it arrived; running
+    totals over the months, those without arrivals included, give the backlog.
+    """
+    day = F.floor(F.unix_micros("ingested_at") / F.lit(86_400_000_000)).cast("int")
+    month = F.trunc(F.date_add(F.lit("1970-01-01").cast("date"), day), "month")
+    copies = df.groupBy("pd_id", month.alias("the_month")).agg(
+        F.max_by("resolution", "ingested_at").eqNullSafe(outcome).cast("long").alias("open")
+    )
+    earlier = Window.partitionBy("pd_id").orderBy("the_month")
+    changes = (
+        copies.select(
+            "the_month",
+            (F.row_number().over(earlier) == 1).cast("long").alias("received"),
+            (F.col("open") - F.lag("open", 1, 0).over(earlier)).alias("unresolved"),
+        )
+        .groupBy("the_month")
+        .agg(F.sum("received").alias("received"), F.sum("unresolved").alias("unresolved"))
+    )
+    months = changes.agg(
+        F.sequence(F.min("the_month"), F.max("the_month"), F.expr("INTERVAL 1 MONTH")).alias("all")
+    ).select(F.explode("all").alias("the_month"))
+    # One row per month: the running totals need no partitioning.
+    so_far = Window.orderBy("the_month").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        months.join(changes, "the_month", "left")
+        .select(
+            "the_month",
+            F.sum(F.coalesce("received", F.lit(0))).over(so_far).alias("received"),
+            F.sum(F.coalesce("unresolved", F.lit(0))).over(so_far).alias("unresolved"),
+        )
+        .withColumn("unresolved_share", F.col("unresolved") / F.col("received"))
+        .orderBy("the_month")
+    )

@@ -39,6 +39,15 @@ def with_year(df: DataFrame) -> DataFrame:
     return df.withColumn(YEAR_PARTITION, year_text("date"))
 
 
+def by_year(df: DataFrame) -> DataFrame:
+    """Bring the rows of a year together before a partitioned write.
+
+    Adaptive execution splits large years over several tasks and merges small ones,
+    so files are neither tiny nor written by one task however uneven the years are.
+    """
+    return df.hint("rebalance", F.col(YEAR_PARTITION))
+
+
 def _restore_year(df: DataFrame, date_col: str = "date") -> DataFrame:
     fixed = F.when(
         F.col(YEAR_PARTITION).isNull() & F.col(date_col).isNotNull(), year_text(date_col)
@@ -84,14 +93,9 @@ def stage_incidents_by_year(
 ) -> DataFrame:
     """Write every stored row once, plus ``the_year``, partitioned by it.
 
-    A rerun replaces the table. There is no shuffle: each task sorts its own
-    rows by year and writes one file per year it holds, so a large year is
-    written by many tasks in parallel rather than funnelled into one. The
-    feed arrives roughly in occurrence order, so most input splits hold one
-    or two years and the file count stays close to the number of splits;
-    ``max_rows_per_file`` caps the size of each file.
+    A rerun replaces the table. ``max_rows_per_file`` caps the size of each file.
     """
-    writer = with_year(df).write.mode("overwrite").partitionBy(YEAR_PARTITION)
+    writer = by_year(with_year(df)).write.mode("overwrite").partitionBy(YEAR_PARTITION)
     if max_rows_per_file:
         writer = writer.option("maxRecordsPerFile", max_rows_per_file)
     writer.parquet(path)
@@ -143,7 +147,8 @@ def stage_incident_increment(
             raise ValueError(f"load window {name} overlaps another one")
         done = not ledger.where(F.col("window") == name).isEmpty()
     (
-        increment.withColumn(LOAD_WINDOW, F.lit(name))
+        by_year(increment)
+        .withColumn(LOAD_WINDOW, F.lit(name))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(YEAR_PARTITION, LOAD_WINDOW)
