@@ -23,10 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from blotter.functions.dates import occurrence_epoch_seconds
-from blotter.operators.grouping import earliest_per_key
 from blotter.plans.temporal import LATE_AFTER_HOURS, delay_micros
 from blotter.schema import INCIDENT_SCHEMA
 from blotter.sources.staging import with_year
@@ -114,30 +112,26 @@ def start_report_dedup(
 ) -> StreamingQuery:
     """Pass each report id downstream once, as its earliest-arriving copy.
 
-    Each micro-batch keeps the earliest copy of every id it holds (several
-    copies may arrive in one batch; the built-in streaming de-duplication
-    keeps whichever it meets first, not the earliest), drops ids already
-    emitted by earlier batches, and writes the rest as partition
-    ``batch_id=<n>`` of the sink. Ids are remembered for the whole run: the
-    sink itself is the record of seen ids, and only its ``pd_id`` column of
-    earlier batches is read. Writing a batch replaces only its own
-    partition, so a batch replayed after a restart writes the same rows
-    again and no id is emitted twice. Everything runs in Spark; adaptive
-    execution broadcasts the batch's ids when they are small.
+    The state store keeps the earliest copy of every id with the times of the first
+    and the last micro-batch that held it (several copies may arrive in one batch;
+    the built-in streaming de-duplication keeps whichever it meets first, not the
+    earliest). An id is new where the two times are equal. New rows are written as
+    partition ``batch_id=<n>`` of the sink; a batch replayed after a restart has its
+    old time and replaces only its own partition, so no id is emitted twice. A batch
+    costs its own size: nothing emitted before is read again.
     """
+    report = F.struct(*stream.columns).alias("report")
+    seen = stream.select("pd_id", "ingested_at", report, F.current_timestamp().alias("seen"))
+    firsts = seen.groupBy("pd_id").agg(
+        F.min_by("report", "ingested_at").alias("report"),
+        F.min("seen").alias("first_batch"),
+        F.max("seen").alias("last_batch"),
+    )
 
     def emit_first_arrivals(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        earliest = earliest_per_key(batch, "pd_id", "ingested_at")
-        try:
-            emitted = read_first_arrivals(spark, table_path, with_batch=True)
-            seen = emitted.where(F.col("batch_id") < F.lit(batch_id)).select("pd_id")
-            known = seen.join(earliest.select("pd_id"), "pd_id", "left_semi")
-            fresh = earliest.join(known, "pd_id", "left_anti")
-        except AnalysisException:
-            fresh = earliest
         (
-            fresh.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            batch.where(F.col("first_batch") == F.col("last_batch"))
+            .select("report.*", F.lit(batch_id).cast("long").alias("batch_id"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
@@ -145,7 +139,8 @@ def start_report_dedup(
         )
 
     return (
-        stream.writeStream.foreachBatch(emit_first_arrivals)
+        firsts.writeStream.outputMode("update")
+        .foreachBatch(emit_first_arrivals)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
