@@ -9,7 +9,8 @@
    less a cost for the words between them.
 3. Alignment: the words of each chain are compared along its segments, the gaps
    between them by longest common subsequence, and the ends extended while they
-   stay alike. A passage counts if it has ``min_words`` and enough equal words.
+   stay alike. A passage counts if it has ``min_words`` and enough equal words; where
+   the whole chain does not, every part of it that does counts by itself.
 
 A document's passage is linked to one earlier copy, not to all: later copies are
 found whatever their number, and pairs are never expanded.
@@ -277,25 +278,88 @@ def _equal_words(own: np.ndarray, other: np.ndarray) -> int:
     return equal
 
 
-def align_chain(
+def _equal_runs(
     own: np.ndarray, other: np.ndarray, segments: list[tuple[int, int, int]]
-) -> tuple[int, int, int, int, int]:
-    """Align two word sequences along a chain: both spans and the number of equal words."""
-    i, j, _ = segments[0]
-    left, other_left, equal = extend(own[:i][::-1], other[:j][::-1])
-    start, other_start = i - left, j - other_left
-    stop, other_stop = i, j
+) -> list[tuple[int, int, int]]:
+    """The runs of equal words on the segments, as segments of their own."""
+    runs = []
     for i, j, size in segments:
-        if i > stop or j > other_stop:
-            gap, other_gap = own[stop:i], other[other_stop:j]
-            if len(gap) == len(other_gap):
-                equal += _equal_words(gap, other_gap)
-            elif max(len(gap), len(other_gap)) <= _GAP_LIMIT:
-                equal += common_words(gap.tolist(), other_gap.tolist())
-        equal += _equal_words(own[i : i + size], other[j : j + size])
-        stop, other_stop = i + size, j + size
-    right, other_right, more = extend(own[stop:], other[other_stop:])
-    return start, stop + right, other_start, other_stop + other_right, equal + more
+        same = np.concatenate([[False], own[i : i + size] == other[j : j + size], [False]])
+        edges = np.flatnonzero(same[1:] != same[:-1]).reshape(-1, 2).tolist()
+        runs += [(i + a, j + a, b - a) for a, b in edges if b - a >= SEED_WORDS]
+    return runs
+
+
+def align_chain(
+    own: np.ndarray,
+    other: np.ndarray,
+    segments: list[tuple[int, int, int]],
+    min_words: int,
+    min_similarity: float,
+) -> list[tuple[int, int, int, int, float]]:
+    """Align two word sequences along a chain and find the stretches that are alike.
+
+    Returns both spans and the similarity of every stretch of ``min_words`` or more
+    that has enough equal words and lies in no longer one: the whole chain, or parts
+    of it where the words between them are too different.
+    """
+    runs = np.array(_equal_runs(own, other, segments), np.int64).reshape(-1, 3)
+    if not len(runs):
+        return []
+    begin, end = runs[:, :2], runs[:, :2] + runs[:, 2:]
+    # Equal words up to each run's begin, from the first run on.
+    equal = np.zeros(len(runs), np.int64)
+    for k, ((i, j), (x, y)) in enumerate(zip(end[:-1].tolist(), begin[1:].tolist(), strict=True)):
+        gap, other_gap = own[i:x], other[j:y]
+        if len(gap) == len(other_gap):
+            equal[k + 1] = _equal_words(gap, other_gap)
+        elif max(len(gap), len(other_gap)) <= _GAP_LIMIT:
+            equal[k + 1] = common_words(gap.tolist(), other_gap.tolist())
+    equal[1:] += runs[:-1, 2]
+    equal = np.cumsum(equal)
+
+    def before(k: int) -> tuple[int, int, int]:
+        low, other_low = end[k - 1] if k else (0, 0)
+        return extend(own[low : begin[k, 0]][::-1], other[other_low : begin[k, 1]][::-1])
+
+    def after(k: int) -> tuple[int, int, int]:
+        high, other_high = begin[k + 1] if k + 1 < len(runs) else (len(own), len(other))
+        return extend(own[end[k, 0] : high], other[end[k, 1] : other_high])
+
+    # A stretch begins and ends at a run, or where the words next to it stay alike.
+    first = np.column_stack([begin, equal])
+    last = np.column_stack([end, equal + runs[:, 2]])
+    whole = np.array([first[0] - before(0), last[-1] + after(len(runs) - 1)])
+    found = _alike(whole[:1], whole[1:], min_words, min_similarity)
+    if found or whole[1, 0] - whole[0, 0] < min_words:
+        return found
+    every = range(len(runs))
+    first = np.stack([first - [before(k) for k in every], first], axis=1).reshape(-1, 3)
+    last = np.stack([last, last + [after(k) for k in every]], axis=1).reshape(-1, 3)
+    return _alike(first, last, min_words, min_similarity)
+
+
+def _alike(
+    first: np.ndarray, last: np.ndarray, min_words: int, min_similarity: float
+) -> list[tuple[int, int, int, int, float]]:
+    """The longest stretch from each begin that is alike, unless an earlier one holds it.
+
+    Begins and ends are rows of both places and the number of equal words before them.
+    """
+    found, done = [], 0
+    for start in first:
+        size = last[done:] - start
+        longer = size[:, :2].max(axis=1)
+        good = np.flatnonzero((size[:, 0] >= min_words) & (size[:, 2] >= min_similarity * longer))
+        if len(good):
+            k = good[-1]
+            stop = last[done + k]
+            alike = float(size[k, 2] / longer[k])
+            found.append((int(start[0]), int(stop[0]), int(start[1]), int(stop[1]), alike))
+            done += int(k) + 1
+        if done == len(last):
+            break
+    return found
 
 
 def _align(min_words: int, min_similarity: float):
@@ -310,9 +374,9 @@ def _align(min_words: int, min_similarity: float):
                     (i - low, j - first_low, size)
                     for i, j, size in zip(row["own"], row["other"], row["size"], strict=True)
                 ]
-                start, stop, begin, end, equal = align_chain(own, other, segments)
-                alike = equal / max(stop - start, end - begin)
-                if stop - start >= min_words and alike >= min_similarity:
+                for start, stop, begin, end, alike in align_chain(
+                    own, other, segments, min_words, min_similarity
+                ):
                     rows.append(
                         (row["doc_id"], start + low, stop + low, row["first_id"])
                         + (begin + first_low, end + first_low, alike)

@@ -127,6 +127,14 @@ def test_edited_passages_are_found_and_cut_from_all_but_the_first(corpus):
     assert all(texts[key] == text for key, text in rows if key % 5 != 2)
 
 
+def test_passages_around_a_documents_own_text_are_found_one_by_one(corpus):
+    opening, closing = prose(60), prose(60)
+    rows = [(k, f"{opening} {prose(100)} {closing}") for k in range(4)]
+    found = passage_chains.repeated_passages(corpus(rows)).collect()
+    spans = sorted((r["doc_id"], r["start"] // 10, r["stop"] // 10) for r in found)
+    assert spans == [(k, *span) for k in range(4) for span in ((0, 6), (16, 22))]
+
+
 def test_benchmark_items_are_found_verbatim_and_paraphrased(corpus, spark):
     items = [(k, f"{prose(25)}. {prose(8)}.") for k in range(12)]
     rows = [(k, prose(150)) for k in range(60)]
