@@ -1,6 +1,6 @@
 """Substring dedup: fuzzy passages that documents share, found by collinear chaining.
 
-1. Seeds: runs of five words whose hash is divisible by ``sampling``. A task links
+1. Seeds: all runs of five words. A task links
    a seed's later places to its first place among the task's documents, so a run
    that very many documents share leaves a task once. The first places of all tasks
    meet by hash and are linked to the earliest one.
@@ -36,7 +36,6 @@ from blotter.llm.storage import written
 from blotter.llm.words import mix, ngrams, slices, split_words
 
 SEED_WORDS = 5
-SAMPLING = 4
 MIN_WORDS = 50
 MIN_SIMILARITY = 0.8
 #: Words looked at beyond a chain's ends.
@@ -45,8 +44,9 @@ MARGIN = 64
 _JOIN = 24
 #: Cost of a word between two segments; a seed of five words pays for about 30.
 _GAP_COST = 0.15
-#: Chains that span fewer words are common phrases.
-_MIN_SPAN = 12
+#: Chains that span fewer words are common phrases. Two lines that meet in a passage
+#: share at least this many words' span of seeds across the seam.
+_MIN_SPAN = 8
 #: Seeds that a task holds before it links them.
 _HELD = 1 << 22
 #: Windows are cut at multiples of this, so that chains to one place share them.
@@ -70,27 +70,22 @@ def _link_first(seed: np.ndarray, doc: np.ndarray, at: np.ndarray) -> tuple[np.n
     return order, order[np.flatnonzero(new)[np.cumsum(new) - 1]], new
 
 
-def _find_seeds(sampling: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, ...]] = []
-        size = 0
-        for batch in slices(batches):
-            words = split_words(batch["text"])
-            seeds, at = ngrams(words, SEED_WORDS)
-            taken = seeds % np.uint64(sampling) == 0
-            seeds, at = seeds[taken], at[taken]
-            owner = words.owner()[at]
-            ids = batch["doc_id"].to_numpy(zero_copy_only=False)
-            place = (at - words.rows[owner]).astype(np.int32)
-            held.append((seeds.view(np.int64), ids[owner], place))
-            size += len(seeds)
-            if size >= _HELD:
-                yield from _first_places(held)
-                held, size = [], 0
-        if size:
+def _find_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held: list[tuple[np.ndarray, ...]] = []
+    size = 0
+    for batch in slices(batches):
+        words = split_words(batch["text"])
+        seeds, at = ngrams(words, SEED_WORDS)
+        owner = words.owner()[at]
+        ids = batch["doc_id"].to_numpy(zero_copy_only=False)
+        place = (at - words.rows[owner]).astype(np.int32)
+        held.append((seeds.view(np.int64), ids[owner], place))
+        size += len(seeds)
+        if size >= _HELD:
             yield from _first_places(held)
-
-    return run
+            held, size = [], 0
+    if size:
+        yield from _first_places(held)
 
 
 def _first_places(held: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
@@ -205,8 +200,11 @@ def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         new = np.ones(len(doc), bool)
         new[1:] = (doc[1:] != doc[:-1]) | (first[1:] != first[:-1])
         heads = np.flatnonzero(new)
+        tails = np.append(heads[1:], len(doc))
+        # No chain spans more than all segments of its pair.
+        wide = np.maximum.reduceat(own + size, heads) - own[heads] >= _MIN_SPAN
         rows = []
-        for begin, end in zip(heads.tolist(), [*heads[1:].tolist(), len(doc)], strict=True):
+        for begin, end in zip(heads[wide].tolist(), tails[wide].tolist(), strict=True):
             if end - begin == 1:
                 chains = [[0]]
             else:
@@ -398,7 +396,6 @@ def shared_passages(
     documents: DataFrame,
     min_words: int = MIN_WORDS,
     min_similarity: float = MIN_SIMILARITY,
-    sampling: int = SAMPLING,
 ) -> DataFrame:
     """Passages that a document shares with an earlier one.
 
@@ -408,7 +405,7 @@ def shared_passages(
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     links = (
-        texts.mapInArrow(_find_seeds(sampling), _SEEDS)
+        texts.mapInArrow(_find_seeds, _SEEDS)
         .repartition("key")
         .sortWithinPartitions("key")
         .mapInArrow(_link_tasks, _ANCHORS)

@@ -135,6 +135,17 @@ def test_passages_around_a_documents_own_text_are_found_one_by_one(corpus):
     assert spans == [(k, *span) for k in range(4) for span in ((0, 6), (16, 22))]
 
 
+def test_passages_with_every_sixth_word_edited_are_all_found(corpus):
+    rows = []
+    for k in range(40):
+        passage = prose(59).split()
+        copy = list(passage)
+        copy[5::6] = [f"edited{k}"] * len(copy[5::6])
+        rows += [(k, f"{prose(30)} {' '.join(passage)}"), (100 + k, f"{' '.join(copy)} {prose(30)}")]
+    found = passage_chains.shared_passages(corpus(rows)).collect()
+    assert {(r["doc_id"], r["first_id"]) for r in found} == {(100 + k, k) for k in range(40)}
+
+
 def test_benchmark_items_are_found_verbatim_and_paraphrased(corpus, spark):
     items = [(k, f"{prose(25)}. {prose(8)}.") for k in range(12)]
     rows = [(k, prose(150)) for k in range(60)]
