@@ -13,7 +13,10 @@
    the whole chain does not, every part of it that does counts by itself.
 
 A document's passage is linked to one earlier copy, not to all: later copies are
-found whatever their number, and pairs are never expanded.
+found whatever their number, and pairs are never expanded. A passage made of lines that
+came first in different documents has seeds linked to each of them. So runs of
+``min_words`` whose seeds all occur elsewhere are linked as wholes too, in the same way:
+every unedited copy of that length is found, whatever its parts are linked to.
 
 Defined results: null and empty texts have no passages; documents without a
 ``doc_id`` are not compared; rows that repeat a ``doc_id`` are one document, which is
@@ -53,21 +56,35 @@ _HELD = 1 << 22
 _GRID = 128
 _GAP_LIMIT = 512
 
-_SEEDS = "key long, doc_id long, at int, first_id long, first_at int"
-_ANCHORS = "doc_id long, at int, first_id long, first_at int"
+_SEEDS = "key long, doc_id long, at int, first_id long, first_at int, seed long"
+_ANCHORS = "seed long, doc_id long, at int, first_id long, first_at int"
 _CHAINS = (
     "doc_id long, first_id long, own array<int>, other array<int>, size array<int>, "
     "low int, high int, first_low int, first_high int"
 )
+_CHAIN_ARROW = pa.schema(
+    [("doc_id", pa.int64()), ("first_id", pa.int64())]
+    + [(name, pa.list_(pa.int32())) for name in ("own", "other", "size")]
+    + [(name, pa.int32()) for name in ("low", "high", "first_low", "first_high")]
+)
+#: Chains and places of long runs in one table; ``own`` is null for places.
+_BOTH = pa.schema(
+    [*_CHAIN_ARROW, ("key", pa.int64()), ("at", pa.int32()), ("first_at", pa.int32())]
+    + [("seed", pa.int64())]
+)
 _SPANS = "doc_id long, start int, stop int, first_id long, first_start int, first_stop int, similarity double"
 
 
 def _link_first(seed: np.ndarray, doc: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Order of places by seed, and for each the place where its seed comes first."""
+    """Order of places by seed, for each the place where its seed comes first, and two marks.
+
+    They tell the first places, and the places of seeds that have several.
+    """
     order = np.lexsort((at, doc, seed))
-    new = np.ones(len(order), bool)
-    new[1:] = seed[order][1:] != seed[order][:-1]
-    return order, order[np.flatnonzero(new)[np.cumsum(new) - 1]], new
+    new = np.ones(len(order) + 1, bool)
+    new[1:-1] = seed[order][1:] != seed[order][:-1]
+    first = order[np.flatnonzero(new[:-1])[np.cumsum(new[:-1]) - 1]]
+    return order, first, new[:-1], ~(new[:-1] & new[1:])
 
 
 def _find_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,9 +107,11 @@ def _find_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _first_places(held: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
     seed, doc, at = map(np.concatenate, zip(*held, strict=True))
-    order, first, new = _link_first(seed, doc, at)
-    linked = ~new & (doc[order] != doc[first])
-    start, there, origin = order[new], order[linked], first[linked]
+    order, first, new, several = _link_first(seed, doc, at)
+    # In the order of the documents, rows are like those before them and compress well.
+    start, there, origin = np.sort(order[new]), order[several], first[several]
+    by_place = np.argsort(there)
+    there, origin = there[by_place], origin[by_place]
     count, none = len(start), np.zeros(len(start), bool)
     known = pa.array(np.concatenate([~none, np.zeros(len(there), bool)]))
     for begin in range(0, count + len(there), 1 << 18):
@@ -108,27 +127,51 @@ def _first_places(held: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch
                 pa.array(at[own]),
                 pa.array(doc[other], mask=missing),
                 pa.array(at[other], mask=missing),
+                pa.array(seed[own], mask=missing),
             ],
-            names=["key", "doc_id", "at", "first_id", "first_at"],
+            names=["key", "doc_id", "at", "first_id", "first_at", "seed"],
         )
 
 
 def _link_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link the first places that several tasks found for a seed; pass on the links they made."""
+    """Link the first places that several tasks found for a seed; pass on the links they made.
+
+    First places are linked to themselves, which tells that their seed occurs elsewhere.
+    """
+    names = [part.split()[0] for part in _ANCHORS.split(", ")]
     for table in whole_groups(batches, "key"):
-        made = table.filter(table["first_id"].is_valid()).drop_columns("key")
-        yield from made.to_batches()
+        yield from table.filter(table["first_id"].is_valid()).select(names).to_batches()
         table = table.filter(table["first_id"].is_null())
         seed, doc, at = (column(table, name) for name in ("key", "doc_id", "at"))
-        order, first, _ = _link_first(seed, doc, at)
-        apart = doc[order] != doc[first]
-        order, first = order[apart], first[apart]
+        order, first, _, several = _link_first(seed, doc, at)
+        order, first = order[several], first[several]
+        by_place = np.lexsort((at[order], doc[order]))
+        order, first = order[by_place], first[by_place]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(x) for x in (doc[order], at[order], doc[first], at[first])],
-            names=["doc_id", "at", "first_id", "first_at"],
+            [pa.array(x) for x in (seed[order], doc[order], at[order], doc[first], at[first])],
+            names=names,
         )
 
 
+def _long_runs(
+    seed: np.ndarray, doc: np.ndarray, at: np.ndarray, size: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes and places of the runs of ``size`` words whose seeds are all given."""
+    order = np.lexsort((at, doc))
+    new = np.ones(len(order), bool)
+    new[1:] = (doc[order][1:] != doc[order][:-1]) | (at[order][1:] != at[order][:-1])
+    order = order[new]
+    seed, doc, at = seed[order].view(np.uint64), doc[order], at[order]
+    last = size - SEED_WORDS
+    count = max(len(at) - last, 0)
+    whole = (doc[:count] == doc[last:]) & (at[last:] - at[:count] == last)
+    begin = np.flatnonzero(whole)
+    total = np.zeros(len(begin), np.uint64)
+    for step in [*range(0, last, SEED_WORDS), last]:
+        total = mix(total + seed[begin + step])
+    return total.view(np.int64), doc[begin], at[begin]
+
+
 def chain_segments(own: np.ndarray, other: np.ndarray, size: np.ndarray) -> list[list[int]]:
     """Best chains of segments ascending in both sequences, as lists of segment numbers.
 
@@ -175,12 +218,57 @@ def chain_segments(own: np.ndarray, other: np.ndarray, size: np.ndarray) -> list
     return chains
 
 
-def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Chains of each pair of documents, from links sorted by document."""
-    for table in whole_groups(batches, "doc_id"):
-        doc, at, first, first_at = (
-            column(table, name) for name in ("doc_id", "at", "first_id", "first_at")
-        )
+def _chain_and_run(min_words: int):
+    """Chains of seeds, and the first places of long runs, from links sorted by document."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, ...]] = []
+        size = 0
+        for table in whole_groups(batches, "doc_id"):
+            for chains in _chain(table, SEED_WORDS):
+                yield _with_columns(chains, _BOTH)
+            places = (column(table, name) for name in ("seed", "doc_id", "at"))
+            held.append(_long_runs(*places, min_words))
+            size += len(held[-1][0])
+            if size >= _HELD:
+                yield from (_with_columns(x, _BOTH) for x in _first_places(held))
+                held, size = [], 0
+        if size:
+            yield from (_with_columns(x, _BOTH) for x in _first_places(held))
+
+    return run
+
+
+def _chain_runs(min_words: int):
+    """Chains of long runs, from links sorted by document."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "doc_id"):
+            yield from _chain(table, min_words)
+
+    return run
+
+
+def _with_columns(batch: pa.RecordBatch, schema: pa.Schema) -> pa.RecordBatch:
+    """The batch with all columns of a schema, those it lacks being null."""
+    have = batch.schema.names
+    return pa.RecordBatch.from_arrays(
+        [
+            batch[field.name] if field.name in have else pa.nulls(batch.num_rows, field.type)
+            for field in schema
+        ],
+        schema=schema,
+    )
+
+
+def _chain(table: pa.Table, words: int) -> Iterator[pa.RecordBatch]:
+    """Chains of each pair of documents, from links of runs of so many words."""
+    doc, at, first, first_at = (
+        column(table, name) for name in ("doc_id", "at", "first_id", "first_at")
+    )
+    apart = doc != first
+    if apart.any():
+        doc, at, first, first_at = (x[apart] for x in (doc, at, first, first_at))
         slant = at.astype(np.int64) - first_at
         order = np.lexsort((at, slant, first, doc))
         doc, at, first, first_at, slant = (x[order] for x in (doc, at, first, first_at, slant))
@@ -193,7 +281,7 @@ def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
         head = np.flatnonzero(new)
         tail = np.append(head[1:], len(doc)) - 1
-        size = at[tail] - at[head] + SEED_WORDS
+        size = at[tail] - at[head] + words
         doc, first, own, other = doc[head], first[head], at[head], first_at[head]
         order = np.lexsort((own, first, doc))
         doc, first, own, other, size = (x[order] for x in (doc, first, own, other, size))
@@ -220,10 +308,9 @@ def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ]
                 rows.append((doc[last], first[last], own[k], other[k], size[k], *cut[0], *cut[1]))
         if rows:
-            kinds = [pa.int64()] * 2 + [pa.list_(pa.int32())] * 3 + [pa.int32()] * 4
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x, t) for x, t in zip(zip(*rows, strict=True), kinds, strict=True)],
-                names=[part.split()[0] for part in _CHAINS.split(", ")],
+                [pa.array(x, f.type) for x, f in zip(zip(*rows, strict=True), _CHAIN_ARROW, strict=True)],
+                schema=_CHAIN_ARROW,
             )
 
 
@@ -392,6 +479,14 @@ def _align(min_words: int, min_similarity: float):
     return run
 
 
+def _linked(places: DataFrame) -> DataFrame:
+    """Links of every place to the first one with the same key, sorted by document."""
+    links = (
+        places.repartition("key").sortWithinPartitions("key").mapInArrow(_link_tasks, _ANCHORS)
+    )
+    return links.repartition("doc_id").sortWithinPartitions("doc_id")
+
+
 def shared_passages(
     documents: DataFrame,
     min_words: int = MIN_WORDS,
@@ -404,16 +499,16 @@ def shared_passages(
     (equal words over the longer copy's words).
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
-    links = (
-        texts.mapInArrow(_find_seeds, _SEEDS)
-        .repartition("key")
-        .sortWithinPartitions("key")
-        .mapInArrow(_link_tasks, _ANCHORS)
-    )
-    chains = written(
-        links.repartition("doc_id").sortWithinPartitions("doc_id").mapInArrow(_chain, _CHAINS),
+    both = written(
+        _linked(texts.mapInArrow(_find_seeds, _SEEDS)).mapInArrow(
+            _chain_and_run(min_words), f"{_CHAINS}, key long, at int, first_at int, seed long"
+        ),
         "chains",
     )
+    names = [part.split()[0] for part in _SEEDS.split(", ")]
+    runs = _linked(both.where("own is null").select(*names))
+    long_chains = written(runs.mapInArrow(_chain_runs(min_words), _CHAINS), "long-chains")
+    chains = both.where("own is not null").select(*long_chains.columns).union(long_chains)
     asked = chains.select("doc_id", "low", "high").union(
         chains.select("first_id", "first_low", "first_high")
     )

@@ -146,6 +146,18 @@ def test_passages_with_every_sixth_word_edited_are_all_found(corpus):
     assert {(r["doc_id"], r["first_id"]) for r in found} == {(100 + k, k) for k in range(40)}
 
 
+def test_passages_made_of_lines_from_other_documents_are_found(corpus):
+    lines = [prose(15) for _ in range(4)]
+    pairs = [f"{a} {b}" for a, b in zip(lines, lines[1:], strict=False)]
+    rows = [(k, f"{prose(30)} {text} {prose(30)}") for k, text in enumerate(lines + pairs)]
+    rows += [(k, f"{prose(40)} {' '.join(lines)} {prose(40)}") for k in (20, 21, 22)]
+    for partitions in (1, 5):
+        found = passage_chains.repeated_passages(corpus(rows, partitions)).collect()
+        assert {(r["doc_id"], r["start"], r["stop"], r["first_id"]) for r in found} == {
+            (k, 40, 100, 20) for k in (20, 21, 22)
+        }
+
+
 def test_benchmark_items_are_found_verbatim_and_paraphrased(corpus, spark):
     items = [(k, f"{prose(25)}. {prose(8)}.") for k in range(12)]
     rows = [(k, prose(150)) for k in range(60)]
