@@ -57,6 +57,8 @@ _MARKED = re.compile(
     r"complementary|contentinfo)(?:$|[\s_-])",
     re.I,
 )
+#: Paths of an article's title.
+_TITLE = re.compile(r"/(?:article|main)(?:[./].*)?/h1(?:[./]|$)", re.S)
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)"
     r"((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
@@ -174,15 +176,18 @@ def main_text(page: str | None) -> str:
                 held[element] += len(node.text)
     # Elements are numbered in page order, so the last one that holds enough is the smallest.
     container = max(k for k, size in held.items() if size >= _HELD * held[0])
-    while True:
-        # A part of an article is not all of it if its like stands beside it.
-        inside = [node for node in nodes if container in node.around]
-        around = next(node.around for node in inside)
-        parent = around[around.index(container) - 1] if container else 0
-        beside = [node for node in written if parent in node.around and container not in node.around]
-        if not container or not any(node.path in paths for node in beside):
-            break
-        container = parent
+    # A part of an article is not all of it if its like or its title stands beside it, be
+    # it several elements further up.
+    around = next(node.around for node in written if container in node.around)
+    for parent in reversed(around[: around.index(container)]):
+        if any(
+            parent in node.around
+            and container not in node.around
+            and (node.path in paths or _TITLE.search(node.path))
+            for node in written
+        ):
+            container = parent
+    inside = [node for node in nodes if container in node.around]
     parts, block = [], -1
     for node in inside:
         if node.block != block:

@@ -283,6 +283,16 @@ def test_main_text_is_the_article_alone():
     assert [html_paths.main_text(x) for x in (None, "", "<p", "<p> <b>a")] == ["", "", "<p", "a"]
 
 
+def test_main_text_has_the_lead_and_title_beside_nested_text():
+    body = "".join(f"<p>{prose(40)}, {prose(20)}.</p>" for _ in range(6))
+    lead = f"<div class='lead'><p>{prose(30)}, {prose(9)}.</p></div>"
+    for between in (lead, ""):
+        page = f"""<body><nav>Menu</nav><article><h1>Title</h1>{between}<div class="body">
+        <div class="text">{body}</div></div></article><footer>End</footer></body>"""
+        expected = " ".join(re.sub("<[^>]*>", " ", f"Title {between} {body}").split())
+        assert html_paths.main_text(page) == expected
+
+
 def test_operators_take_empty_tables(corpus, spark):
     none = corpus([])
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
