@@ -5,8 +5,10 @@ the root. Per path the text's length and its punctuation are summed and divided
 path's nodes; both ratios are smoothed over the paths next to it in the page, fused by
 multiplying them, and compared with a share of their spread: menus, link lists and notices have
 short nodes with little punctuation, articles the opposite. The content is what lies in
-the smallest container that holds most of the selected text, less what is marked as
-something else: navigation, forms, asides, adverts, comments, scripts and the like.
+the smallest container that holds most of the selected text and all that stands beside
+it, less what is marked as something else: navigation, forms, asides, adverts, comments,
+scripts and the like. A mark in a class name or id does not count on an element that
+holds the article itself, such as a layout "with-sidebar", nor on a heading.
 
 Defined results: null and empty pages and pages without text give an empty text; broken
 markup is read as far as it goes; repeated rows get equal results; columns besides
@@ -51,12 +53,15 @@ _CONTAINERS = {"ul", "ol", "dl", "table", "div", "section", "article", "main", "
 _FRAMES = {"", "body", "main", "article", "section", "div", "td"}
 #: Words in class names, ids and roles that mark parts beside the article.
 _MARKED = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notices?|alert|"
+    r"(?:^|[\s_-])(ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notices?|alert|"
     r"nav\w*|menus?|breadcrumbs?|sidebar|aside|footer|header|masthead|comments?|replies|disqus|"
     r"share|social|related|newsletter|subscribe|signup|popup|modal|overlay|login|search|"
-    r"complementary|contentinfo)(?:$|[\s_-])",
+    r"complementary|contentinfo)(?=$|[\s_-])",
     re.I,
 )
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Paths of text that tells where the article is.
+_LEAD = re.compile(r"/(?:article|main|h1)(?:[./]|$)")
 #: Paths of an article's title.
 _TITLE = re.compile(r"/(?:article|main)(?:[./].*)?/h1(?:[./]|$)", re.S)
 _TOKEN = re.compile(
@@ -79,27 +84,33 @@ class _Element(NamedTuple):
     tag: str
     path: str
     apart: bool
+    marks: tuple[int, ...]
 
 
 class Node(NamedTuple):
-    """A run of text: its path, the frames around it, its block and its characters."""
+    """A run of text: its path, the frames around it, its block and its characters.
+
+    ``marks`` are the elements around it whose names say that they are not the article.
+    """
 
     path: str
     around: tuple[int, ...]
     block: int
     text: str
     apart: bool
+    marks: tuple[int, ...]
 
 
 def text_nodes(page: str) -> list[Node]:
     """The text nodes of a page in order; open elements are closed as browsers do."""
-    open_, nodes = [_Element(0, "", "", False)], []
+    open_, nodes = [_Element(0, "", "", False, ())], []
     at, count, block, end = 0, 0, 0, len(page)
 
     def add(text: str) -> None:
         if text:
             top = open_[-1]
-            nodes.append(Node(top.path, tuple(e.number for e in open_ if e.tag in _FRAMES), block, text, top.apart))
+            around = tuple(e.number for e in open_ if e.tag in _FRAMES)
+            nodes.append(Node(top.path, around, block, text, top.apart, top.marks))
 
     while at < end:
         found = _TOKEN.search(page, at)
@@ -134,15 +145,14 @@ def text_nodes(page: str) -> list[Node]:
         names = " ".join(a or b or c for _, a, b, c in _NAMES.findall(found[3]))
         top = open_[-1]
         inside = any(e.tag in ("article", "main") for e in open_)
-        apart = (
-            top.apart
-            or tag in _APART
-            or (tag == "header" and not inside)
-            or (tag not in ("html", "body", "article", "main") and bool(_MARKED.search(names)))
+        apart = top.apart or tag in _APART or (tag == "header" and not inside)
+        # An article's own header has its title.
+        marked = tag not in _HEADINGS | {"html", "body", "article", "main"} and any(
+            not inside or word.lower() != "header" for word in _MARKED.findall(names)
         )
         count += 1
         path = f"{top.path}/{tag}" + (f".{names}" if names else "")
-        open_.append(_Element(count, tag, path, apart))
+        open_.append(_Element(count, tag, path, apart, top.marks + (count,) * marked))
     return nodes
 
 
@@ -162,9 +172,33 @@ def content_paths(nodes: list[Node]) -> set[str]:
     return {path for path, value in zip(sums, fused, strict=True) if value >= _SPREAD * fused.std()}
 
 
+def _without_marked(nodes: list[Node]) -> list[Node]:
+    """Leave out marked elements, but not those that hold most of the selected text.
+
+    Long comments can outweigh an article; so where the page tells the article's place,
+    the element must hold that too.
+    """
+    written = [node for node in nodes if not node.text.isspace()]
+    if not any(node.marks for node in written):
+        return nodes
+    paths = content_paths(written)
+    held: dict[int, int] = defaultdict(int)
+    for node in written:
+        if node.path in paths:
+            for element in (-1, *node.marks):
+                held[element] += len(node.text)
+    lead = next((node.marks for node in written if _LEAD.search(node.path)), None)
+    kept = {
+        element
+        for element, size in held.items()
+        if size >= _HELD * held[-1] and (lead is None or element in lead)
+    }
+    return [node for node in nodes if kept.issuperset(node.marks)]
+
+
 def main_text(page: str | None) -> str:
     """The main text of one page, its blocks joined by single spaces."""
-    nodes = [node for node in text_nodes(page or "") if not node.apart]
+    nodes = _without_marked([node for node in text_nodes(page or "") if not node.apart])
     written = [node for node in nodes if not node.text.isspace()]
     if not written:
         return ""

@@ -293,6 +293,17 @@ def test_main_text_has_the_lead_and_title_beside_nested_text():
         assert html_paths.main_text(page) == expected
 
 
+def test_names_of_layouts_and_headings_do_not_hide_the_article():
+    text = f"{prose(40)}, {prose(30)}."
+    article = f"<h2 class='section-header'>Part</h2><p>{text}</p><p>{text}</p>"
+    comments = f"<div class='comments'>{f'<p>{text}</p>' * 20}</div>"
+    for name in ("layout has-sidebar", "no-sidebar", "page"):
+        for rest in ("", comments):
+            page = f"""<body><div class="{name}"><article><div class="post-header"><h1>Title</h1>
+            </div>{article}</article><div class="sidebar"><p>Side, text.</p></div>{rest}</div></body>"""
+            assert html_paths.main_text(page) == f"Title Part {text} {text}"
+
+
 def test_operators_take_empty_tables(corpus, spark):
     none = corpus([])
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
