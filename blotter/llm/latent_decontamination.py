@@ -38,13 +38,14 @@ RANK = 24
 #: Columns of the random matrix; those beyond the rank make the decomposition accurate.
 _SAMPLED = 32
 #: Random directions that stand for what the leading singular vectors leave out.
-_RESIDUAL = 40
+_RESIDUAL = 104
 #: Weight of the latent part of a vector against the residual part.
 _LATENT_WEIGHT = 0.5
 _PASSAGE = 32
 #: Words that enter or leave a window together.
 _STEP = 4
-MIN_COSINE = 0.52
+#: Low enough for nearly all paraphrases at the limit below; the word checks decide.
+MIN_COSINE = 0.36
 VERBATIM = 0.8
 PARAPHRASE = 0.55
 ANSWER_SHARE = 0.5

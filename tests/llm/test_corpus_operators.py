@@ -171,6 +171,20 @@ def test_benchmark_items_are_found_verbatim_and_paraphrased(corpus, spark):
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(100 + k, k) for k in range(10)}
 
 
+def test_paraphrases_near_the_limit_are_found(corpus, spark):
+    items, rows = [], [(k, prose(150)) for k in range(60)]
+    for k in range(100):
+        words, answer = prose(25).split(), prose(8)
+        items.append((k, f"{' '.join(words)}. {answer}."))
+        for at in RANDOM.sample(range(25), 14):  # made-up paraphrases: 19 of 33 words stay
+            words[at] = RANDOM.choice(VOCABULARY)
+        rows.append((100 + k, f"{prose(31)} {' '.join(words)}. {answer}. {prose(42)}"))
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = latent_decontamination.benchmark_leaks(corpus(rows), benchmark).collect()
+    pairs = {(r["doc_id"], r["item_id"]) for r in found}
+    assert pairs <= {(100 + k, k) for k in range(100)} and len(pairs) >= 90
+
+
 def test_packing_fills_sequences_and_keeps_every_id(corpus):
     rows = [(k, prose(RANDOM.choice([3, 40, 400, 2500]))) for k in range(80)] + ODD
     path = vocabulary_file("word_bpe_49k.json")
