@@ -20,6 +20,8 @@ from blotter.llm.latent_decontamination import benchmark_leaks
 from blotter.llm.passage_chains import repeated_passages
 from blotter.llm.quality_ratio import quality_verdicts
 from blotter.llm.simhash_bktree import near_duplicate_groups
+from blotter.llm.source_divergence import source_divergence
+from blotter.llm.source_mixing import mix_sources
 from blotter.llm.storage import ship_package
 from blotter.llm.token_files import encoded_documents
 from blotter.llm.toxicity_neighbors import fit_examples, score_toxicity
@@ -103,3 +105,14 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 def passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages that several documents share, one row per document and passage."""
     return repeated_passages(_table(spark, folder, "documents"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix of all sources by weight takes of every document."""
+    mixed = mix_sources(_table(spark, folder, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each language's sources differ in their frequent terms, and by which ones."""
+    return source_divergence(_table(spark, folder, "documents"))
