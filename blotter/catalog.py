@@ -17,15 +17,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.plans import (
     approx,
+    arrest_model,
     calendar,
     counts,
+    curation,
     districts,
+    forecast,
+    hotspots,
     jobs,
     model,
+    near_repeats,
+    patrol,
     quality,
     resolutions,
     spatial,
+    survival,
     temporal,
+    trend_breaks,
+    yearly_summary,
     zones,
 )
 from blotter.sources import sinks, staging
@@ -443,3 +452,61 @@ def hotspot_clusters(spark, folder):
 def category_classifier(spark, folder):
     out = output_folder(spark, "category_classifier", folder)
     return model.category_classifier(incidents(spark, folder), out)
+
+
+def arrest_prediction(spark, folder):
+    out = output_folder(spark, "arrest_prediction", folder)
+    return arrest_model.predict_arrests(incidents(spark, folder), out)
+
+
+def near_repeat_burglaries(spark, folder):
+    return near_repeats.near_repeats(near_repeats.burglary_events(incidents(spark, folder)))
+
+
+def significant_hotspots(spark, folder):
+    return hotspots.significant_hotspots(incidents(spark, folder))
+
+
+# ------------------------------------------------ upkeep, planning, trends
+
+# Arrival times between which the summary takes in the feed, window by window.
+SUMMARY_WINDOWS = [
+    WHOLE_FEED_SINCE,
+    dt.datetime(2008, 1, 1),
+    dt.datetime(2013, 1, 1),
+    dt.datetime(2017, 1, 1),
+    WHOLE_FEED_UNTIL,
+]
+
+
+def yearly_summary_refresh(spark, folder):
+    out = output_folder(spark, "yearly_summary_refresh", folder)
+    return yearly_summary.summarize_in_windows(incidents(spark, folder), out, SUMMARY_WINDOWS)
+
+
+def curated_incidents(spark, folder):
+    out = output_folder(spark, "curated_incidents", folder)
+    return curation.curate_incidents(
+        incidents(spark, folder),
+        police_districts(spark, folder),
+        f"{out}/curated",
+        f"{out}/quarantine",
+    )
+
+
+def district_monthly_forecast(spark, folder):
+    return forecast.district_monthly_forecast(
+        incidents(spark, folder), police_districts(spark, folder)
+    )
+
+
+def patrol_hours_plan(spark, folder):
+    return patrol.patrol_hours_plan(incidents(spark, folder), police_districts(spark, folder))
+
+
+def time_to_resolution(spark, folder):
+    return survival.time_to_resolution(incidents(spark, folder))
+
+
+def category_trend_breaks(spark, folder):
+    return trend_breaks.category_trend_breaks(incidents(spark, folder))

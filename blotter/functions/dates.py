@@ -97,3 +97,24 @@ def two_digit_year_stamp(stamp: str | Column = "occurred_on") -> Column:
 def weekday_name(date_or_ts: str | Column) -> Column:
     """English weekday name, e.g. ``'Saturday'``."""
     return F.date_format(_col(date_or_ts), "EEEE")
+
+
+LOOSE_TIME = r"^([01]?\d|2[0-3]):[0-5]\d\z"
+
+
+def hour_of(time: str | Column = "time") -> Column:
+    """Hour from real 24-hour ``H:mm`` or ``HH:mm`` text; NULL otherwise."""
+    t = _col(time)
+    return F.when(t.rlike(LOOSE_TIME), F.substring_index(t, ":", 1).cast("int"))
+
+
+def wall_clock(date: Column, time: str | Column = "time") -> Column:
+    """``TIMESTAMP_NTZ`` from a date and real ``H:mm`` or ``HH:mm`` text; NULL otherwise."""
+    return F.try_make_timestamp_ntz(
+        F.year(date),
+        F.month(date),
+        F.day(date),
+        hour_of(time),
+        F.when(hour_of(time).isNotNull(), F.right(_col(time), F.lit(2)).cast("int")),
+        F.lit(0),
+    )

@@ -44,12 +44,24 @@ def hour_text(time: str | Column = "time") -> Column:
 
 # Plain decimal text: optional sign, digits with an optional fraction. No
 # exponent, no type suffix, no hexadecimal.
-DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
+WHITE_SPACE = " \t\n\r\x0b\f"
+
+
+def stripped(c: str | Column) -> Column:
+    """The text without surrounding spaces, tabs and line breaks."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
+
+
+def clean_label(c: str | Column) -> Column:
+    """A label in upper case without surrounding white space; NULL where nothing is left."""
+    label = F.upper(stripped(c))
+    return F.when(label != F.lit(""), label)
 
 
 def decimal_value(c: str | Column) -> Column:
-    """The number a plain decimal text reads as, after trimming; NULL otherwise."""
-    text = F.trim(_col(c))
+    """The number a plain decimal text reads as, white space around it aside; NULL otherwise."""
+    text = stripped(c)
     return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
 
 

@@ -36,10 +36,10 @@ def coordinate_grid_counts(df: DataFrame, cell: float = DEFAULT_CELL) -> DataFra
 
 COORDINATE_GRID_COUNTS_SQL = """
 WITH p AS (
-  SELECT TRY_CAST(trim(x) AS DOUBLE) AS px, TRY_CAST(trim(y) AS DOUBLE) AS py
+  SELECT TRY_CAST(trim(x, E' \\t\\n\\r') AS DOUBLE) AS px, TRY_CAST(trim(y, E' \\t\\n\\r') AS DOUBLE) AS py
   FROM incident_reports
-  WHERE regexp_full_match(trim(x), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)')
-    AND regexp_full_match(trim(y), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)')
+  WHERE regexp_full_match(trim(x, E' \\t\\n\\r'), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)')
+    AND regexp_full_match(trim(y, E' \\t\\n\\r'), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)')
 )
 SELECT CAST(floor(px / 0.01) AS BIGINT) AS cell_x, CAST(floor(py / 0.01) AS BIGINT) AS cell_y,
        count(*) AS num_of_crime

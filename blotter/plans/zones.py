@@ -20,10 +20,10 @@ TREND_CATEGORIES = ("DRUG/NARCOTIC", "LARCENY/THEFT", "ASSAULT")
 
 # The flag test in DuckDB: trimmed plain decimal text equal to 1.
 ZONE_FLAG_SQL = """(
-  coalesce(regexp_full_match(trim(zone_a), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)')
-           AND TRY_CAST(trim(zone_a) AS DOUBLE) = 1, false)
-  OR coalesce(regexp_full_match(trim(zone_b), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)')
-           AND TRY_CAST(trim(zone_b) AS DOUBLE) = 1, false)
+  coalesce(regexp_full_match(trim(zone_a, E' \\t\\n\\r'), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)')
+           AND TRY_CAST(trim(zone_a, E' \\t\\n\\r') AS DOUBLE) = 1, false)
+  OR coalesce(regexp_full_match(trim(zone_b, E' \\t\\n\\r'), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)')
+           AND TRY_CAST(trim(zone_b, E' \\t\\n\\r') AS DOUBLE) = 1, false)
 )"""
 
 

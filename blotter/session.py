@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+_shipped: set[str] = set()
 
 
 def build_session(
@@ -60,3 +63,18 @@ def checkpoint_root(spark: SparkSession) -> str:
             )
         context.setCheckpointDir(tempfile.mkdtemp(prefix="blotter-"))
     return context.getCheckpointDir().rpartition("/")[0]
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let Spark send this package to its Python workers, once per application.
+
+    Analyses with array code run it in the workers, which may not have the package
+    installed.
+    """
+    application = spark.sparkContext.applicationId
+    if application not in _shipped:
+        package = os.path.dirname(os.path.abspath(__file__))
+        target = os.path.join(tempfile.mkdtemp(prefix="package-"), "blotter")
+        archive = shutil.make_archive(target, "zip", os.path.dirname(package), "blotter")
+        spark.sparkContext.addPyFile(archive)
+        _shipped.add(application)

@@ -86,13 +86,12 @@ def _header_names(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_csv_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw lines into (valid rows, quarantined lines).
+def check_csv_lines(lines: DataFrame) -> DataFrame:
+    """Every data line, its fields by header name and what is wrong with it, if anything.
 
-    Valid rows: ``file_name``, ``line_no``, the canonical columns (strings)
-    and ``the_year`` (last four characters of ``date``). Quarantined lines:
-    ``file_name``, ``line_no``, ``line`` and ``reason`` (``quoting``,
-    ``field_count`` or ``no_header``).
+    Columns: ``file_name``, ``line_no``, ``line``, ``reason`` (``quoting``,
+    ``field_count``, ``no_header``, or NULL for a valid line), ``columns`` (the canonical
+    column that each field fills) and ``fields``, the values of a valid line.
     """
     headers = _header_names(lines)
     data = lines.where(
@@ -114,29 +113,40 @@ def parse_csv_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     # the optimizer does not copy the regular expression into every place
     # that uses its result; each line is split once.
     values = F.when(reason.isNull(), F.transform(F.col("__raw"), unquote))
-    checked = with_raw.select(
+    return with_raw.select(
         "file_name",
         "line_no",
         "line",
-        "__columns",
-        F.inline(F.array(F.struct(reason.alias("__reason"), values.alias("__fields")))),
+        F.col("__columns").alias("columns"),
+        F.inline(F.array(F.struct(reason.alias("reason"), values.alias("fields")))),
     )
 
-    quarantine = checked.where(F.col("__reason").isNotNull()).select(
-        "file_name", "line_no", "line", F.col("__reason").alias("reason")
-    )
-    values = checked.where(F.col("__reason").isNull())
+
+def split_checked_lines(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split checked lines into (valid rows, quarantined lines).
+
+    Valid rows: ``file_name``, ``line_no``, the canonical columns (strings)
+    and ``the_year`` (last four characters of ``date``). Quarantined lines:
+    ``file_name``, ``line_no``, ``line`` and ``reason``.
+    """
 
     def pick(column: str) -> Column:
-        pos = F.array_position(F.col("__columns"), F.lit(column)).cast("int")
-        return F.when(pos > 0, F.element_at(F.col("__fields"), pos))
+        pos = F.array_position(F.col("columns"), F.lit(column)).cast("int")
+        return F.when(pos > 0, F.element_at(F.col("fields"), pos)).alias(column)
 
-    valid = values.select(
-        "file_name",
-        "line_no",
-        *[pick(c).alias(c) for c in CSV_CANONICAL_COLUMNS],
-    ).withColumn("the_year", year_text("date"))
-    return valid, quarantine
+    valid = checked.where(F.col("reason").isNull()).select(
+        "file_name", "line_no", *map(pick, CSV_CANONICAL_COLUMNS)
+    )
+    bad = checked.where(F.col("reason").isNotNull())
+    return (
+        valid.withColumn("the_year", year_text("date")),
+        bad.select("file_name", "line_no", "line", "reason"),
+    )
+
+
+def parse_csv_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Check raw lines and split them into (valid rows, quarantined lines)."""
+    return split_checked_lines(check_csv_lines(lines))
 
 
 def as_incident_reports(staged_csv: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from blotter.schema import INCIDENT_COLUMNS
 
@@ -42,11 +43,13 @@ def export_series(
 ) -> DataFrame:
     """Write ``x``, ``y`` in ``order`` (default ``x`` ascending) as headed CSV.
 
-    Replaces any earlier output at ``path``. Returns the ordered series.
+    Replaces any earlier output at ``path``. Returns the written series
+    in that order, so the analysis behind it runs once.
     """
-    series = df.select(x, y).orderBy(*(order or [F.asc(x)]))
-    series.write.mode("overwrite").options(**CSV_EXACT).csv(path)
-    return series
+    series = df.select(x, y)
+    ordered = series.orderBy(*(order or [F.asc(x)]))
+    ordered.write.mode("overwrite").options(**CSV_EXACT).csv(path)
+    return read_series(df.sparkSession, path, series.schema).orderBy(*(order or [F.asc(x)]))
 
 
 # CSV options that keep values exactly: a header line, and no trimming of
@@ -58,6 +61,6 @@ CSV_EXACT = {
 }
 
 
-def read_series(spark, path: str, schema: str) -> DataFrame:
+def read_series(spark, path: str, schema: str | T.StructType) -> DataFrame:
     """Read an exported series back with its column types."""
     return spark.read.schema(schema).options(**CSV_EXACT).csv(path)

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,7 +29,7 @@ from pyspark.sql.utils import AnalysisException
 
 from blotter.functions.keys import year_text
 from blotter.schema import INCIDENT_COLUMNS, INCIDENT_SCHEMA, YEAR_PARTITION
-from blotter.sources.csv_lines import parse_csv_lines
+from blotter.sources.csv_lines import check_csv_lines, split_checked_lines
 
 LOAD_WINDOW = "load_window"
 LEDGER = "_load_windows"
@@ -211,10 +212,13 @@ def read_staged_csv(spark: SparkSession, path: str, years=None) -> DataFrame:
 def stage_incident_csv(lines: DataFrame, staged_path: str, quarantine_path: str) -> DataFrame:
     """Parse CSV export lines, stage valid rows by year, quarantine the rest.
 
-    Both outputs are replaced on a rerun over the same lines. Returns the
-    staged rows read back from the table.
+    Both outputs are replaced on a rerun over the same lines. Every line is parsed
+    once; the parsed lines stay on the executors' disks until both are written. Returns
+    the staged rows read back from the table.
     """
-    valid, quarantine = parse_csv_lines(lines)
+    checked = check_csv_lines(lines).persist(StorageLevel.DISK_ONLY)
+    valid, quarantine = split_checked_lines(checked)
+    by_year(valid).write.mode("overwrite").partitionBy(YEAR_PARTITION).parquet(staged_path)
     quarantine.write.mode("overwrite").parquet(quarantine_path)
-    valid.write.mode("overwrite").partitionBy(YEAR_PARTITION).parquet(staged_path)
+    checked.unpersist()
     return read_staged_csv(lines.sparkSession, staged_path)

@@ -1,21 +1,23 @@
 """Readers for the stored tables.
 
-Readers take paths from the caller and return lazy DataFrames; nothing is
-read until an action runs, and Catalyst prunes the Parquet columns and pushes
-filters into the scan.
+Readers take paths from the caller. Those of Parquet tables are lazy: nothing is read
+until an action runs, and Catalyst prunes the columns and pushes filters into the scan.
+Readers of raw exports number the lines first.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blotter.operators.joins import join_small
 from blotter.schema import (
-    CSV_HEADER_TO_COLUMN,
+    CSV_CANONICAL_COLUMNS,
     CSV_LINE_SCHEMA,
     INCIDENT_COLUMNS,
     POLICE_DISTRICT_SCHEMA,
 )
+from blotter.sources.csv_lines import parse_csv_lines
 
 
 def table_path(folder: str, name: str) -> str:
@@ -38,27 +40,45 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*CSV_LINE_SCHEMA.fieldNames())
 
 
+def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a folder of CSV exports: ``file_name``, ``line_no``, ``line``.
+
+    ``path`` is a file, a folder or a pattern. In a folder partitioned by ``file_name``
+    the files go by that name, elsewhere by their own. Large files are read in blocks by
+    many tasks; each line's number is its place in its block after all lines of the
+    file's earlier blocks. The lines are checkpointed before that, because Spark may cut
+    a file into other blocks when it reads it again.
+    """
+    text = spark.read.option("lineSep", "\n").text(path)
+    name = F.col("file_name" if "file_name" in text.columns else "_metadata.file_name")
+    lines = text.select(
+        name.cast("string").alias("file_name"),
+        F.regexp_replace("value", "\r\\z", "").alias("line"),
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+    ).checkpoint()
+    earlier = Window.partitionBy("file_path").orderBy("block")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (
+        lines.groupBy("file_path", "block")
+        .agg(F.min("place").alias("first"), F.count("*").alias("lines"))
+        .withColumn("before", F.coalesce(F.sum("lines").over(earlier), F.lit(0)))
+    )
+    return join_small(lines, blocks, ["file_path", "block"]).select(
+        "file_name", (F.col("before") + F.col("place") - F.col("first") + 1).alias("line_no"), "line"
+    )
+
+
 def read_incident_csv(spark: SparkSession, path: str) -> DataFrame:
-    """CSV export files with a header, every column a nullable string.
-
-    Columns are selected by header name, matched case-insensitively, and
-    renamed to the canonical names; a header the export lacks gives a NULL
-    column, and extra columns are dropped. A doubled quote inside a quoted
-    field is one quote (``escape='"'``), so a field such as
-    ``"say ""hi"", ok"`` does not shift later columns. No schema is given to
-    the reader, because a CSV schema binds by position, not by name.
+    """Valid records of CSV exports in canonical columns, all nullable strings.
+
+    Every file follows its own header, so files of one folder may name, order and number
+    their columns differently; see ``csv_lines`` for the rules. A header that a file lacks
+    gives a NULL column.
     """
-    raw = spark.read.options(header=True, escape='"', inferSchema=False).csv(path)
-    present = {c.lstrip("\ufeff").lower(): c for c in raw.columns}
-    cols = []
-    for header, column in CSV_HEADER_TO_COLUMN.items():
-        source = present.get(header.lower())
-        cols.append(
-            F.col(f"`{source}`").alias(column)
-            if source is not None
-            else F.lit(None).cast("string").alias(column)
-        )
-    return raw.select(*cols)
+    valid, _ = parse_csv_lines(read_export_lines(spark, path))
+    return valid.select(*CSV_CANONICAL_COLUMNS)
 
 
 def register_views(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

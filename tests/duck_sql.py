@@ -6,12 +6,11 @@ import datetime as dt
 import decimal
 import math
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 import pandas as pd
 
-TABLES = ("incident_reports", "incident_csv_lines", "police_districts")
-
 # DuckDB type names and the Spark simple-string types they stand for.
 DUCK_TO_SPARK = {
     "VARCHAR": "string",
@@ -29,10 +28,8 @@ DUCK_TO_SPARK = {
 def duck_connection(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        con.execute(
-            f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')"
-        )
+    for path in Path(folder).glob("*.parquet"):
+        con.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 

@@ -8,11 +8,16 @@ from blotter import catalog
 from blotter.plans import (
     calendar,
     counts,
+    curation,
     districts,
+    near_repeats,
+    patrol,
     quality,
     resolutions,
     spatial,
+    survival,
     temporal,
+    yearly_summary,
     zones,
 )
 from blotter.sources import sinks
@@ -70,6 +75,11 @@ CASES = {
     "busiest_days": temporal.BUSIEST_DAYS_SQL,
     "category_arrest_trend": resolutions.CATEGORY_ARREST_TREND_SQL,
     "district_weekday_counts": temporal.DISTRICT_WEEKDAY_COUNTS_SQL,
+    "yearly_summary_refresh": yearly_summary.YEARLY_SUMMARY_SQL,
+    "near_repeat_burglaries": near_repeats.NEAR_REPEATS_SQL,
+    "curated_incidents": curation.CURATED_INCIDENTS_SQL,
+    "time_to_resolution": survival.TIME_TO_RESOLUTION_SQL,
+    "patrol_hours_plan": patrol.PATROL_HOURS_SQL,
 }
 
 
