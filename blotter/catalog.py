@@ -62,7 +62,7 @@ def csv_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 # Version of the output layout; a job whose outputs or stream state change
 # shape gets a new folder instead of resuming an incompatible one.
-OUTPUT_LAYOUT = "v2"
+OUTPUT_LAYOUT = "v3"
 
 
 def output_folder(spark: SparkSession, job: str, folder: str) -> str:

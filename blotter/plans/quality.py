@@ -79,9 +79,9 @@ def split_valid_reports(
 ) -> DataFrame:
     """Write passing rows to ``clean_path`` and failing rows to ``quarantine_path``.
 
-    The checks are computed once into a written table (the quarantine keeps
-    every column plus ``reasons``); both outputs are Parquet and replace any
-    earlier output at their paths. Returns the quarantine listing.
+    The quarantine keeps every column plus ``reasons``. Each output takes one scan of the
+    reports, which applies the checks where it reads and shuffles nothing. Both outputs are
+    Parquet and replace any earlier output at their paths. Returns the quarantine listing.
     """
     checked = with_reasons(df, unknown_district)
     checked.where(F.size("reasons") > 0).write.mode("overwrite").parquet(quarantine_path)

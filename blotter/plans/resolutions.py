@@ -261,17 +261,22 @@ def unresolved_backlog_by_month(df: DataFrame, outcome: str = UNRESOLVED) -> Dat
         .groupBy("the_month")
         .agg(F.sum("received").alias("received"), F.sum("unresolved").alias("unresolved"))
     )
-    months = changes.agg(
-        F.sequence(F.min("the_month"), F.max("the_month"), F.expr("INTERVAL 1 MONTH")).alias("all")
-    ).select(F.explode("all").alias("the_month"))
     # One row per month: the running totals need no partitioning.
-    so_far = Window.orderBy("the_month").rowsBetween(Window.unboundedPreceding, 0)
+    in_time = Window.orderBy("the_month")
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, 0)
+    last_alike = F.coalesce(F.add_months(F.lead("the_month").over(in_time), -1), "the_month")
     return (
-        months.join(changes, "the_month", "left")
+        changes.select(
+            *("the_month", last_alike.alias("last_alike")),
+            F.sum("received").over(so_far).alias("received"),
+            F.sum("unresolved").over(so_far).alias("unresolved"),
+        )
+        # A month without arrivals ends as the one before it did.
         .select(
-            "the_month",
-            F.sum(F.coalesce("received", F.lit(0))).over(so_far).alias("received"),
-            F.sum(F.coalesce("unresolved", F.lit(0))).over(so_far).alias("unresolved"),
+            F.explode(
+                F.sequence("the_month", "last_alike", F.expr("INTERVAL 1 MONTH"))
+            ).alias("the_month"),
+            *("received", "unresolved"),
         )
         .withColumn("unresolved_share", F.col("unresolved") / F.col("received"))
         .orderBy("the_month")
