@@ -3,7 +3,8 @@
 Both kinds of vocabulary file split a text before merging bytes into tokens, and no
 token crosses the place before a space that follows another character. A text is cut
 there; a worker keeps the ids of the pieces it has met, so the tokenizer runs only on
-new ones. The ids are those that the tokenizer gives for the whole text.
+new ones. The ids are those that the tokenizer gives for the whole text. A text with a
+string that the vocabulary adds as a token of its own is given to the tokenizer whole.
 """
 
 from __future__ import annotations
@@ -70,8 +71,8 @@ class Encoder:
         # Many tasks encode at once; threads of the library would compete with them.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        # Their strings in a text are ordinary text.
-        self.tokenizer.encode_special_tokens = True
+        #: Strings that are one token wherever they stand, such as an end mark.
+        self.whole = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.first = _Pieces(self.tokenizer, "", None)
         self.later = _Pieces(self.tokenizer, " ", {mark: self.first[mark] for mark in ".,"})
         self.line_break = self.first["\n"]
@@ -80,6 +81,9 @@ class Encoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit numbers."""
+        if any(mark in text for mark in self.whole):
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            return struct.pack(f"<{len(ids)}I", *ids)
         if any(character in text for character in _RARE):
             return self._encode_any(text)
         if self.drops_space:

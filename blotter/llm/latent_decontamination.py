@@ -334,7 +334,5 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Drop the documents that hold a benchmark item."""
-    leaks = benchmark_leaks(documents, benchmark).select(F.col("doc_id").alias("leak_id"))
-    return documents.join(
-        leaks.distinct(), F.col("doc_id").cast("long") == F.col("leak_id"), "left_anti"
-    )
+    leaks = benchmark_leaks(documents, benchmark).select(F.col("doc_id").alias("leak_id")).distinct()
+    return documents.join(leaks, documents["doc_id"].cast("long") == leaks["leak_id"], "left_anti")

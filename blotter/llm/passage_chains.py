@@ -599,12 +599,14 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     spans = repeated_passages(documents).where("not is_first")
     cuts = spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))))
     cuts = written(cuts.toDF("cut_id", "cuts"), "cuts")
-    joined = documents.join(cuts, F.col("doc_id").cast("long") == F.col("cut_id"), "left")
+    joined = documents.join(cuts, documents["doc_id"].cast("long") == cuts["cut_id"], "left")
     kind = documents.schema
+    # Longer than every name of the table, so like none of them.
+    cuts_name = max(kind.names, key=len) + "_cuts"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, cut = batch["text"].to_pylist(), batch["cuts"].to_pylist()
+            texts, cut = batch["text"].to_pylist(), batch[cuts_name].to_pylist()
             kept = np.ones(len(texts), bool)
             for k, spans in enumerate(cut):
                 if spans and texts[k]:
@@ -620,7 +622,8 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
                 columns["n_chars"] = pa.array(sizes, batch["n_chars"].type)
             yield pa.RecordBatch.from_pydict(columns).filter(pa.array(kept))
 
-    return joined.select(*(documents[name] for name in kind.names), "cuts").mapInArrow(run, kind)
+    columns = [documents[name] for name in kind.names]
+    return joined.select(*columns, cuts["cuts"].alias(cuts_name)).mapInArrow(run, kind)
 
 
 def _without(text: str, spans: list[dict]) -> str:

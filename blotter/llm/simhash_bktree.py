@@ -242,4 +242,4 @@ def drop_near_duplicates(documents: DataFrame) -> DataFrame:
         .select(F.col("doc_id").alias("kept_id"))
         .distinct()
     )
-    return documents.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    return documents.join(kept, documents["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")

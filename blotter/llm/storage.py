@@ -1,34 +1,13 @@
-"""What operators share with the executors: intermediate tables and this package."""
+"""Intermediate tables in the folder that the driver and all executors share."""
 
 from __future__ import annotations
 
-import os
-import shutil
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-import blotter
 from blotter.session import checkpoint_root
 
-_shipped: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Let Spark send this package to its Python workers, once per application.
-
-    The operators' array code runs in the workers, which may not have the package
-    installed.
-    """
-    application = spark.sparkContext.applicationId
-    if application not in _shipped:
-        root = os.path.dirname(os.path.dirname(os.path.abspath(blotter.__file__)))
-        target = os.path.join(tempfile.mkdtemp(prefix="package-"), "blotter")
-        archive = shutil.make_archive(target, "zip", root, "blotter")
-        spark.sparkContext.addPyFile(archive)
-        _shipped.add(application)
-
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new path in the shared folder; no two calls return the same one."""

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from blotter.llm import alignment, best_fit_packing, encoding, html_paths, hyper_language
 from blotter.llm import interpolated_lm, latent_decontamination, passage_chains, quality_ratio
@@ -189,7 +190,7 @@ def test_packing_fills_sequences_and_keeps_every_id(corpus):
     rows = [(k, prose(RANDOM.choice([3, 40, 400, 2500]))) for k in range(80)] + ODD
     path = vocabulary_file("word_bpe_49k.json")
     found = best_fit_packing.pack_documents(corpus(rows), path).toPandas()
-    tokenizer = encoding.Encoder(path).tokenizer
+    tokenizer = Tokenizer.from_file(path)
     for key, text in rows:
         ids = np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [0], "<u4")
         pieces = found[found.doc_id == key].sort_values("piece")
@@ -206,11 +207,13 @@ def test_packing_fills_sequences_and_keeps_every_id(corpus):
 
 def test_encoder_gives_the_ids_of_the_whole_text():
     texts = ["a  b\n\n c \t d\xa0e's x", " ", "\n", "ΑΣ é ́x", "<|endoftext|> a", "x \n y", "İ ªº", ""]
+    texts += ["end<|endoftext|>\n<|endoftext|>", "<|startoftext|>a", "<|ENDOFTEXT|> <|end", "a <| b"]
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
         encoder = encoding.Encoder(vocabulary_file(name))
+        tokenizer = Tokenizer.from_file(vocabulary_file(name))
         for text in [*texts, prose(200)]:
             ids = np.frombuffer(encoder.encode(text), "<u4").tolist()
-            assert ids == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+            assert ids == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_token_files_round_trip_and_keyed_access(corpus, spark, tmp_path):
