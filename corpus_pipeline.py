@@ -3,6 +3,12 @@
 ``STAGES`` lists the steps in order. Each takes the session, the documents that the
 step before it kept and the folder with the side tables, and returns documents again;
 the last returns where every piece of every document stands in the sequences.
+
+Defined results: columns beside ``doc_id`` and ``text`` are kept as they are, whatever their
+names, except that ``n_chars`` follows a text that is cut; a null text counts as empty and is
+rejected for want of words; of rows that repeat an id, or have none, all stay or all go; rows
+without an id are never searched for passages or benchmark items; an empty table gives an
+empty result.
 """
 
 from __future__ import annotations
@@ -16,7 +22,8 @@ from blotter.llm.passage_chains import remove_repeated_passages
 from blotter.llm.quality_ratio import quality_verdicts
 from blotter.llm.queries import vocabulary
 from blotter.llm.simhash_bktree import drop_near_duplicates
-from blotter.llm.storage import ship_package, written
+from blotter.llm.storage import written
+from blotter.session import ship_package
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,7 +32,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     rejected = written(quality_verdicts(docs, labels).where("not kept"), "rejected")
     rejected = rejected.select(F.col("doc_id").alias("rejected_id")).distinct()
-    return docs.join(rejected, F.col("doc_id").eqNullSafe(F.col("rejected_id")), "left_anti")
+    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["rejected_id"]), "left_anti")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
