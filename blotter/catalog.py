@@ -19,12 +19,15 @@ from blotter.plans import (
     approx,
     arrest_model,
     calendar,
+    comparison,
     counts,
     curation,
     districts,
     forecast,
+    history,
     hotspots,
     jobs,
+    locations,
     model,
     near_repeats,
     patrol,
@@ -510,3 +513,20 @@ def time_to_resolution(spark, folder):
 
 def category_trend_breaks(spark, folder):
     return trend_breaks.category_trend_breaks(incidents(spark, folder))
+
+
+def report_history(spark, folder):
+    out = output_folder(spark, "report_history", folder)
+    return history.keep_history(incidents(spark, folder), f"{out}/states", SUMMARY_WINDOWS)
+
+
+def period_comparison_report(spark, folder):
+    return comparison.period_comparison(incidents(spark, folder))
+
+
+def safety_grades(spark, folder):
+    return locations.safety_grades(incidents(spark, folder))
+
+
+def location_repair(spark, folder):
+    return locations.repair_locations(incidents(spark, folder), police_districts(spark, folder))

@@ -31,6 +31,16 @@ CURATED_COLUMNS = (
 _SOURCES = [c for c in INCIDENT_COLUMNS if c not in ("descript", "day_of_week", "address", "occurred_on")]
 
 
+def district_ids(districts: DataFrame) -> DataFrame:
+    """``district_id`` of each cleaned ``label``; the lowest where several districts share it."""
+    return (
+        districts.select(clean_label("district").alias("label"), "district_id")
+        .where("label is not null")
+        .groupBy("label")
+        .agg(F.min("district_id").alias("district_id"))
+    )
+
+
 def normalised_reports(reports: DataFrame, districts: DataFrame) -> DataFrame:
     """Latest copy of each report in ``CURATED_COLUMNS``, with ``ingested_at`` and ``reason``.
 
@@ -38,12 +48,6 @@ def normalised_reports(reports: DataFrame, districts: DataFrame) -> DataFrame:
     comma. Of districts with the same label, the lowest id counts.
     """
     inside = in_city_box()
-    labels = (
-        districts.select(clean_label("district").alias("label"), "district_id")
-        .where("label is not null")
-        .groupBy("label")
-        .agg(F.min("district_id").alias("district_id"))
-    )
     typed = latest_per_key(reports.select(*_SOURCES), "pd_id", "ingested_at").select(
         *("pd_id", "incident_num", "ingested_at"),
         clean_label("category").alias("category"),
@@ -59,7 +63,7 @@ def normalised_reports(reports: DataFrame, districts: DataFrame) -> DataFrame:
         F.when(F.col("category").isNull(), F.lit("no_category")),
         F.when(F.col("occurred_at").isNull(), F.lit("no_time")),
     )
-    return join_small(typed, labels, "label", "left").select(
+    return join_small(typed, district_ids(districts), "label", "left").select(
         *CURATED_COLUMNS, "ingested_at", F.when(reason != F.lit(""), reason).alias("reason")
     )
 

@@ -7,9 +7,12 @@ import pytest
 from blotter import catalog
 from blotter.plans import (
     calendar,
+    comparison,
     counts,
     curation,
     districts,
+    history,
+    locations,
     near_repeats,
     patrol,
     quality,
@@ -80,6 +83,10 @@ CASES = {
     "curated_incidents": curation.CURATED_INCIDENTS_SQL,
     "time_to_resolution": survival.TIME_TO_RESOLUTION_SQL,
     "patrol_hours_plan": patrol.PATROL_HOURS_SQL,
+    "report_history": history.REPORT_HISTORY_SQL,
+    "period_comparison_report": comparison.PERIOD_COMPARISON_SQL,
+    "safety_grades": locations.SAFETY_GRADES_SQL,
+    "location_repair": locations.LOCATION_REPAIR_SQL,
 }
 
 
