@@ -47,7 +47,7 @@ PREFIX_LENGTHS = (2, 4, 8)
 #: Bits that remember which prefixes go on: 8 MB.
 PREFIX_BITS = 1 << 26
 #: Shares compared at a time: terms times sources.
-BLOCK_CELLS = 1 << 20
+BLOCK_CELLS = 1 << 17
 #: Bytes of text that are counted together.
 TEXT_SLICE = 3 << 18
 _SALT = np.uint64(0x9E3779B97F4A7C15)
