@@ -1,9 +1,7 @@
 """Substring dedup: fuzzy passages that documents share, found by collinear chaining.
 
-1. Seeds: all runs of five words. A task links
-   a seed's later places to its first place among the task's documents, so a run
-   that very many documents share leaves a task once. The first places of all tasks
-   meet by hash and are linked to the earliest one.
+1. Seeds: all runs of five words. Every place of a seed is linked to the seed's first
+   place over all documents (``first_places``); seeds that occur once go no further.
 2. Chains: per pair of documents, seeds on one diagonal merge into segments, and a
    Fenwick tree finds the best chains of segments that ascend in both documents,
    less a cost for the words between them.
@@ -14,9 +12,10 @@
 
 A document's passage is linked to one earlier copy, not to all: later copies are
 found whatever their number, and pairs are never expanded. A passage made of lines that
-came first in different documents has seeds linked to each of them. So runs of
-``min_words`` whose seeds all occur elsewhere are linked as wholes too, in the same way:
-every unedited copy of that length is found, whatever its parts are linked to.
+came first in different documents has seeds linked to each of them. So combinations of
+such seeds are looked up too, in the same way: two seeds 20 words apart, which edits
+elsewhere in the passage leave alone, and whole runs of ``min_words``. The result does
+not depend on how the documents are partitioned.
 
 Defined results: null and empty texts have no passages; documents without a
 ``doc_id`` are not compared; rows that repeat a ``doc_id`` are one document, which is
@@ -34,6 +33,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.alignment import common_words, extend
+from blotter.llm.first_places import (
+    PACKED,
+    PACKED_ARROW,
+    Blocks,
+    Places,
+    count_parts,
+    link_to_first,
+    read_blocks,
+)
 from blotter.llm.groups import column, whole_groups
 from blotter.llm.storage import written
 from blotter.llm.words import mix, ngrams, slices, split_words
@@ -50,14 +58,12 @@ _GAP_COST = 0.15
 #: Chains that span fewer words are common phrases. Two lines that meet in a passage
 #: share at least this many words' span of seeds across the seam.
 _MIN_SPAN = 8
-#: Seeds that a task holds before it links them.
-_HELD = 1 << 22
+#: Words between the begins of two seeds that are looked up together.
+_APART = 20
 #: Windows are cut at multiples of this, so that chains to one place share them.
 _GRID = 128
 _GAP_LIMIT = 512
 
-_SEEDS = "key long, doc_id long, at int, first_id long, first_at int, seed long"
-_ANCHORS = "seed long, doc_id long, at int, first_id long, first_at int"
 _CHAINS = (
     "doc_id long, first_id long, own array<int>, other array<int>, size array<int>, "
     "low int, high int, first_low int, first_high int"
@@ -67,109 +73,56 @@ _CHAIN_ARROW = pa.schema(
     + [(name, pa.list_(pa.int32())) for name in ("own", "other", "size")]
     + [(name, pa.int32()) for name in ("low", "high", "first_low", "first_high")]
 )
-#: Chains and places of long runs in one table; ``own`` is null for places.
-_BOTH = pa.schema(
-    [*_CHAIN_ARROW, ("key", pa.int64()), ("at", pa.int32()), ("first_at", pa.int32())]
-    + [("seed", pa.int64())]
-)
+#: Chains and packed combinations in one table; ``own`` is null for the latter.
+_BOTH = pa.schema([*_CHAIN_ARROW, *PACKED_ARROW])
 _SPANS = "doc_id long, start int, stop int, first_id long, first_start int, first_stop int, similarity double"
 
 
-def _link_first(seed: np.ndarray, doc: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Order of places by seed, for each the place where its seed comes first, and two marks.
-
-    They tell the first places, and the places of seeds that have several.
-    """
-    order = np.lexsort((at, doc, seed))
-    new = np.ones(len(order) + 1, bool)
-    new[1:-1] = seed[order][1:] != seed[order][:-1]
-    first = order[np.flatnonzero(new[:-1])[np.cumsum(new[:-1]) - 1]]
-    return order, first, new[:-1], ~(new[:-1] & new[1:])
+def _find_seeds(parts: int):
+    """The seeds of all texts, in blocks."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = Blocks(parts)
+        for batch in slices(batches):
+            words = split_words(batch["text"])
+            seeds, at = ngrams(words, SEED_WORDS)
+            owner = words.owner()[at]
+            ids = batch["doc_id"].to_numpy(zero_copy_only=False)
+            yield from blocks.add(seeds, ids[owner], (at - words.rows[owner]).astype(np.int32))
+        yield from blocks.rest()
 
-def _find_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held: list[tuple[np.ndarray, ...]] = []
-    size = 0
-    for batch in slices(batches):
-        words = split_words(batch["text"])
-        seeds, at = ngrams(words, SEED_WORDS)
-        owner = words.owner()[at]
-        ids = batch["doc_id"].to_numpy(zero_copy_only=False)
-        place = (at - words.rows[owner]).astype(np.int32)
-        held.append((seeds.view(np.int64), ids[owner], place))
-        size += len(seeds)
-        if size >= _HELD:
-            yield from _first_places(held)
-            held, size = [], 0
-    if size:
-        yield from _first_places(held)
-
-
-def _first_places(held: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
-    seed, doc, at = map(np.concatenate, zip(*held, strict=True))
-    order, first, new, several = _link_first(seed, doc, at)
-    # In the order of the documents, rows are like those before them and compress well.
-    start, there, origin = np.sort(order[new]), order[several], first[several]
-    by_place = np.argsort(there)
-    there, origin = there[by_place], origin[by_place]
-    count, none = len(start), np.zeros(len(start), bool)
-    known = pa.array(np.concatenate([~none, np.zeros(len(there), bool)]))
-    for begin in range(0, count + len(there), 1 << 18):
-        part = slice(begin, begin + (1 << 18))
-        own = np.concatenate([start, there])[part]
-        other = np.concatenate([start, origin])[part]
-        missing = known[part].to_numpy(zero_copy_only=False)
-        key = np.where(missing, seed[own], mix(doc[own].view(np.uint64)).view(np.int64))
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(key),
-                pa.array(doc[own]),
-                pa.array(at[own]),
-                pa.array(doc[other], mask=missing),
-                pa.array(at[other], mask=missing),
-                pa.array(seed[own], mask=missing),
-            ],
-            names=["key", "doc_id", "at", "first_id", "first_at", "seed"],
-        )
+    return run
 
 
-def _link_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link the first places that several tasks found for a seed; pass on the links they made.
+def _combinations(places: Places, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys and places of seeds that stand together but came first in different documents.
 
-    First places are linked to themselves, which tells that their seed occurs elsewhere.
+    One key is made of all seeds of a run of ``min_words``, one of two seeds ``_APART``
+    words apart, whatever stands between them. Seeds that came first at the same
+    distance in one document need no key: their links lead to that document.
     """
-    names = [part.split()[0] for part in _ANCHORS.split(", ")]
-    for table in whole_groups(batches, "key"):
-        yield from table.filter(table["first_id"].is_valid()).select(names).to_batches()
-        table = table.filter(table["first_id"].is_null())
-        seed, doc, at = (column(table, name) for name in ("key", "doc_id", "at"))
-        order, first, _, several = _link_first(seed, doc, at)
-        order, first = order[several], first[several]
-        by_place = np.lexsort((at[order], doc[order]))
-        order, first = order[by_place], first[by_place]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(x) for x in (seed[order], doc[order], at[order], doc[first], at[first])],
-            names=names,
-        )
-
-
-def _long_runs(
-    seed: np.ndarray, doc: np.ndarray, at: np.ndarray, size: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes and places of the runs of ``size`` words whose seeds are all given."""
-    order = np.lexsort((at, doc))
-    new = np.ones(len(order), bool)
-    new[1:] = (doc[order][1:] != doc[order][:-1]) | (at[order][1:] != at[order][:-1])
-    order = order[new]
-    seed, doc, at = seed[order].view(np.uint64), doc[order], at[order]
-    last = size - SEED_WORDS
+    doc, at = places.doc, places.at
+    seed = mix(mix(places.first.view(np.uint64)) + places.first_at.view(np.uint64))
+    shift = places.first_at - at
+    turn = (places.first[1:] != places.first[:-1]) | (shift[1:] != shift[:-1])
+    turns = np.concatenate([[0], np.cumsum(turn)])
+    last = min_words - SEED_WORDS
     count = max(len(at) - last, 0)
     whole = (doc[:count] == doc[last:]) & (at[last:] - at[:count] == last)
-    begin = np.flatnonzero(whole)
-    total = np.zeros(len(begin), np.uint64)
+    run = np.flatnonzero(whole & (turns[:count] != turns[last:]))
+    runs = np.zeros(len(run), np.uint64)
     for step in [*range(0, last, SEED_WORDS), last]:
-        total = mix(total + seed[begin + step])
-    return total.view(np.int64), doc[begin], at[begin]
+        runs = mix(runs + seed[run + step])
+    # Documents ascend, so place numbers do.
+    number = np.cumsum(np.concatenate([[0], doc[1:] != doc[:-1]])) << 32 | at
+    other = np.minimum(np.searchsorted(number, number + _APART), max(len(at) - 1, 0))
+    pair = np.flatnonzero(
+        (number[other] == number + _APART)
+        & ((places.first[other] != places.first) | (shift[other] != shift))
+    )
+    pairs = mix(mix(seed[pair]) + seed[other[pair]])
+    own = np.concatenate([run, pair])
+    return np.concatenate([runs, pairs]), doc[own], at[own].astype(np.int32)
 
 
 def chain_segments(own: np.ndarray, other: np.ndarray, size: np.ndarray) -> list[list[int]]:
@@ -218,35 +171,26 @@ def chain_segments(own: np.ndarray, other: np.ndarray, size: np.ndarray) -> list
     return chains
 
 
-def _chain_and_run(min_words: int):
-    """Chains of seeds, and the first places of long runs, from links sorted by document."""
+def _chain_seeds(parts: int, min_words: int):
+    """Chains of seeds, and the combinations of seeds from different documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, ...]] = []
-        size = 0
-        for table in whole_groups(batches, "doc_id"):
-            for chains in _chain(table, SEED_WORDS):
-                yield _with_columns(chains, _BOTH)
-            places = (column(table, name) for name in ("seed", "doc_id", "at"))
-            held.append(_long_runs(*places, min_words))
-            size += len(held[-1][0])
-            if size >= _HELD:
-                yield from (_with_columns(x, _BOTH) for x in _first_places(held))
-                held, size = [], 0
-        if size:
-            yield from (_with_columns(x, _BOTH) for x in _first_places(held))
+        blocks = Blocks(parts)
+        for places in read_blocks(batches):
+            if len(places.doc):
+                for chains in _chain(places, SEED_WORDS):
+                    yield _with_columns(chains, _BOTH)
+                for rows in blocks.add(*_combinations(places, min_words)):
+                    yield _with_columns(rows, _BOTH)
+        for rows in blocks.rest():
+            yield _with_columns(rows, _BOTH)
 
     return run
 
 
-def _chain_runs(min_words: int):
-    """Chains of long runs, from links sorted by document."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "doc_id"):
-            yield from _chain(table, min_words)
-
-    return run
+def _chain_combinations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for places in read_blocks(batches):
+        yield from _chain(places, _APART + SEED_WORDS)
 
 
 def _with_columns(batch: pa.RecordBatch, schema: pa.Schema) -> pa.RecordBatch:
@@ -261,15 +205,13 @@ def _with_columns(batch: pa.RecordBatch, schema: pa.Schema) -> pa.RecordBatch:
     )
 
 
-def _chain(table: pa.Table, words: int) -> Iterator[pa.RecordBatch]:
+def _chain(places: Places, words: int) -> Iterator[pa.RecordBatch]:
     """Chains of each pair of documents, from links of runs of so many words."""
-    doc, at, first, first_at = (
-        column(table, name) for name in ("doc_id", "at", "first_id", "first_at")
-    )
+    doc, at, first, first_at = places
     apart = doc != first
     if apart.any():
         doc, at, first, first_at = (x[apart] for x in (doc, at, first, first_at))
-        slant = at.astype(np.int64) - first_at
+        slant = at - first_at
         order = np.lexsort((at, slant, first, doc))
         doc, at, first, first_at, slant = (x[order] for x in (doc, at, first, first_at, slant))
         new = np.ones(len(doc), bool)
@@ -479,14 +421,6 @@ def _align(min_words: int, min_similarity: float):
     return run
 
 
-def _linked(places: DataFrame) -> DataFrame:
-    """Links of every place to the first one with the same key, sorted by document."""
-    links = (
-        places.repartition("key").sortWithinPartitions("key").mapInArrow(_link_tasks, _ANCHORS)
-    )
-    return links.repartition("doc_id").sortWithinPartitions("doc_id")
-
-
 def shared_passages(
     documents: DataFrame,
     min_words: int = MIN_WORDS,
@@ -499,16 +433,18 @@ def shared_passages(
     (equal words over the longer copy's words).
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
+    parts = count_parts(texts)
+    # A task that runs again must cut its documents into the same blocks.
+    ordered = texts.sortWithinPartitions("doc_id", "text")
     both = written(
-        _linked(texts.mapInArrow(_find_seeds, _SEEDS)).mapInArrow(
-            _chain_and_run(min_words), f"{_CHAINS}, key long, at int, first_at int, seed long"
+        link_to_first(ordered.mapInArrow(_find_seeds(parts), PACKED)).mapInArrow(
+            _chain_seeds(parts, min_words), f"{_CHAINS}, {PACKED}"
         ),
         "chains",
     )
-    names = [part.split()[0] for part in _SEEDS.split(", ")]
-    runs = _linked(both.where("own is null").select(*names))
-    long_chains = written(runs.mapInArrow(_chain_runs(min_words), _CHAINS), "long-chains")
-    chains = both.where("own is not null").select(*long_chains.columns).union(long_chains)
+    combinations = link_to_first(both.where("own is null").select(*PACKED_ARROW.names))
+    more = written(combinations.mapInArrow(_chain_combinations, _CHAINS), "more-chains")
+    chains = both.where("own is not null").select(*more.columns).union(more)
     asked = chains.select("doc_id", "low", "high").union(
         chains.select("first_id", "first_low", "first_high")
     )

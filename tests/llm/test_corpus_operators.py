@@ -6,14 +6,15 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from blotter.llm import alignment, best_fit_packing, encoding, html_paths, hyper_language
-from blotter.llm import interpolated_lm, latent_decontamination, passage_chains, quality_ratio
-from blotter.llm import simhash_bktree, token_files, toxicity_neighbors
+from blotter.llm import alignment, best_fit_packing, encoding, first_places, html_paths
+from blotter.llm import hyper_language, interpolated_lm, latent_decontamination, passage_chains
+from blotter.llm import quality_ratio, simhash_bktree, token_files, toxicity_neighbors
 
 RANDOM = random.Random(5)
 VOCABULARY = [
@@ -159,6 +160,47 @@ def test_passages_made_of_lines_from_other_documents_are_found(corpus):
         }
 
 
+def test_edited_passages_of_known_lines_are_found_in_any_partitioning(corpus):
+    lines = [prose(30), prose(30)]
+    rows = [(k, f"{prose(30)} {line} {prose(30)}") for k, line in enumerate(lines)]
+    rows += [(k, prose(80)) for k in range(2, 20)]
+    for k in (20, 21, 22):
+        copy = " ".join(lines).split()
+        if k > 20:
+            copy[k - 10], copy[k + 20] = "edited", "changed"
+        rows.append((k, f"{prose(40)} {' '.join(copy)} {prose(40)}"))
+    results = [
+        sorted(tuple(row) for row in passage_chains.repeated_passages(corpus(rows, n)).collect())
+        for n in (1, 2, 3, 5, 10)
+    ]
+    assert {row[0] for row in results[0]} == {20, 21, 22}
+    assert all(rows == results[0] for rows in results)
+
+
+def test_first_places_equal_those_of_a_plain_search(corpus, spark):
+    rows = [(k * 7 - 90, " ".join(RANDOM.choices("abc", k=RANDOM.randrange(40)))) for k in range(60)]
+    places = {}
+    for doc, text in sorted(rows):
+        words = text.split()
+        for at in range(len(words) - 4):
+            places.setdefault(tuple(words[at : at + 5]), []).append((doc, at))
+    expected = {(*p, *all_[0]) for all_ in places.values() if len(all_) > 1 for p in all_}
+
+    def read(batches):
+        for x in first_places.read_blocks(batches):
+            columns = [pa.array(np.asarray(c, np.int64)) for c in x]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc", "at", "first", "first_at"])
+
+    for partitions in (1, 4):
+        texts = corpus(rows, partitions).select("doc_id", "text")
+        seeds = texts.mapInArrow(passage_chains._find_seeds(50), first_places.PACKED)
+        found = first_places.link_to_first(seeds).mapInArrow(
+            read, "doc long, at long, first long, first_at long"
+        )
+        found = [tuple(row) for row in found.collect()]
+        assert len(found) == len(expected) and set(found) == expected
+
+
 def test_benchmark_items_are_found_verbatim_and_paraphrased(corpus, spark):
     items = [(k, f"{prose(25)}. {prose(8)}.") for k in range(12)]
     rows = [(k, prose(150)) for k in range(60)]
