@@ -14,8 +14,9 @@ A document's passage is linked to one earlier copy, not to all: later copies are
 found whatever their number, and pairs are never expanded. A passage made of lines that
 came first in different documents has seeds linked to each of them. So combinations of
 such seeds are looked up too, in the same way: two seeds 20 words apart, which edits
-elsewhere in the passage leave alone, and whole runs of ``min_words``. The result does
-not depend on how the documents are partitioned.
+elsewhere in the passage leave alone, and whole runs of ``min_words``. They are aligned
+where the links of seeds found no copy of the words between them. The result does not
+depend on how the documents are partitioned.
 
 Defined results: null and empty texts have no passages; documents without a
 ``doc_id`` are not compared; rows that repeat a ``doc_id`` are one document, which is
@@ -444,9 +445,10 @@ def shared_passages(
     )
     combinations = link_to_first(both.where("own is null").select(*PACKED_ARROW.names))
     more = written(combinations.mapInArrow(_chain_combinations, _CHAINS), "more-chains")
-    chains = both.where("own is not null").select(*more.columns).union(more)
-    asked = chains.select("doc_id", "low", "high").union(
-        chains.select("first_id", "first_low", "first_high")
+    chains = both.where("own is not null").select(*more.columns)
+    every = chains.union(more)
+    asked = every.select("doc_id", "low", "high").union(
+        every.select("first_id", "first_low", "first_high")
     )
     wanted = asked.distinct().groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")))
     windows = written(
@@ -455,6 +457,17 @@ def shared_passages(
         ),
         "windows",
     )
+    align = _align(min_words, min_similarity)
+    found = written(_with_words(chains, windows).mapInArrow(align, _SPANS), "spans")
+    # Words that have an earlier copy already need no other.
+    known = found.groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias("known"))
+    inside = "exists(known, x -> x.start <= own[0] and x.stop >= element_at(own, -1) + element_at(size, -1))"
+    open_chains = more.join(known, "doc_id", "left").where(f"known is null or not {inside}")
+    return found.union(_with_words(open_chains, windows).mapInArrow(align, _SPANS))
+
+
+def _with_words(chains: DataFrame, windows: DataFrame) -> DataFrame:
+    """Chains with the words around them in both documents."""
     origins = windows.toDF("first_id", "first_low", "first_high", "first_words")
     return (
         chains.join(windows, ["doc_id", "low", "high"])
@@ -463,7 +476,6 @@ def shared_passages(
             *("doc_id", "first_id", "own", "other", "size", "low", "first_low"),
             *("words", "first_words"),
         )
-        .mapInArrow(_align(min_words, min_similarity), _SPANS)
     )
 
 
