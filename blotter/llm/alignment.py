@@ -42,9 +42,13 @@ def extend(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
             if not size:
                 continue
             same = x[:size] == y[:size]
-            score = np.cumsum(np.where(same, 1, -2))
+            cost = 2 * (skip + other_skip)
+            # No prefix gains more than all equal words.
+            if np.count_nonzero(same) - cost <= best[0]:
+                continue
+            score = (same * 3 - 2).cumsum()
             end = int(score.argmax())
-            gain = int(score[end]) - 2 * (skip + other_skip)
+            gain = int(score[end]) - cost
             if gain > best[0]:
                 best = (gain, end + 1 + skip, end + 1 + other_skip, int(same[: end + 1].sum()))
         if not best[0]:
