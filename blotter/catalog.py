@@ -393,9 +393,14 @@ def full_analysis_run(spark, folder):
 
 
 def _run_stream(spark, name, folder, start, **kwargs) -> str:
-    """Run a feed stream over the folder's report table to the end; return its table."""
+    """Run a feed stream over the folder's report table to the end; return its table.
+
+    The table may be one Parquet file or a folder of them. The file source takes a single
+    file only through a pattern; this one matches nothing but the table itself.
+    """
     out = output_folder(spark, name, folder)
-    stream = streams.read_feed_stream(spark, folder, file_glob="incident_reports.parquet")
+    table = table_path(folder, "incident_reports").removesuffix(".parquet") + "[.]parquet"
+    stream = streams.read_feed_stream(spark, table)
     streams.drain(start(stream, f"{out}/table", f"{out}/checkpoint", **kwargs))
     return f"{out}/table"
 

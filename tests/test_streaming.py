@@ -6,6 +6,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from blotter import catalog
 from blotter.operators.grouping import earliest_per_key
 from blotter.plans import counts
 from blotter.schema import INCIDENT_COLUMNS, INCIDENT_SCHEMA
@@ -62,6 +63,22 @@ def test_running_counts_equal_batch_counts(spark, landed):
     assert got == want
 
 
+@pytest.fixture()
+def table_of_files(spark, tmp_path):
+    """The arrivals as a table that is a folder of files, with another table beside it."""
+    df = arrivals(spark)
+    df.repartition(3, "pd_id").write.parquet(f"{tmp_path}/incident_reports.parquet")
+    df.write.parquet(f"{tmp_path}/incident_reports_old.parquet")
+    return df, str(tmp_path)
+
+
+def test_counts_read_a_table_of_several_files(spark, table_of_files):
+    df, folder = table_of_files
+    got = catalog.streaming_category_counts(spark, folder).collect()
+    assert set(map(tuple, got)) == set(map(tuple, counts.category_counts(df).collect()))
+    assert catalog.streaming_stage_reports(spark, folder).count() == df.count()
+
+
 def test_dedup_keeps_earliest_copy_across_and_within_batches(spark, landed):
     df, folder = landed
     q = streams.start_report_dedup(stream_of(spark, folder), f"{folder}/t", f"{folder}/c")
