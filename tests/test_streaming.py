@@ -79,6 +79,16 @@ def test_counts_read_a_table_of_several_files(spark, table_of_files):
     assert catalog.streaming_stage_reports(spark, folder).count() == df.count()
 
 
+def test_hourly_windows_read_a_table_of_several_files(spark, table_of_files):
+    _, folder = table_of_files
+    # The watermark ends a week before the latest report: only windows before it close.
+    old = report(601, T0 - dt.timedelta(days=30), date="05/02/2018", time="00:00", pd_district="X")
+    more = spark.createDataFrame([old, old], INCIDENT_SCHEMA)
+    more.write.mode("append").parquet(f"{folder}/incident_reports.parquet")
+    got = catalog.streaming_hourly_district_windows(spark, folder).collect()
+    assert [(r["district"], r["num_of_crime"]) for r in got] == [("X", 2)]
+
+
 def test_dedup_keeps_earliest_copy_across_and_within_batches(spark, landed):
     df, folder = landed
     q = streams.start_report_dedup(stream_of(spark, folder), f"{folder}/t", f"{folder}/c")
