@@ -89,6 +89,12 @@ def test_hourly_windows_read_a_table_of_several_files(spark, table_of_files):
     assert [(r["district"], r["num_of_crime"]) for r in got] == [("X", 2)]
 
 
+def test_late_alerts_read_a_table_of_several_files(spark, table_of_files):
+    _, folder = table_of_files
+    got = catalog.streaming_late_report_alerts(spark, folder).select("pd_id", "delay_hours")
+    assert list(map(tuple, got.collect())) == [(301, 152 * 24.0)]
+
+
 def test_dedup_keeps_earliest_copy_across_and_within_batches(spark, landed):
     df, folder = landed
     q = streams.start_report_dedup(stream_of(spark, folder), f"{folder}/t", f"{folder}/c")
