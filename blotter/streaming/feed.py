@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from blotter.functions.dates import occurrence_epoch_seconds
 from blotter.plans.temporal import LATE_AFTER_HOURS, delay_micros
 from blotter.schema import INCIDENT_SCHEMA
+from blotter.session import state_on_disk
 from blotter.sources.staging import with_year
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -138,13 +139,15 @@ def start_report_dedup(
             .parquet(table_path)
         )
 
-    return (
+    writer = (
         firsts.writeStream.outputMode("update")
         .foreachBatch(emit_first_arrivals)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
-        .start()
     )
+    # One copy of every report is remembered: too much for the executors' heap.
+    with state_on_disk(stream.sparkSession):
+        return writer.start()
 
 
 def read_first_arrivals(spark: SparkSession, table_path: str, with_batch: bool = False) -> DataFrame:

@@ -2,6 +2,7 @@
 and a restart from saved progress neither loses nor repeats rows."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from blotter import catalog
 from blotter.operators.grouping import earliest_per_key
 from blotter.plans import counts
 from blotter.schema import INCIDENT_COLUMNS, INCIDENT_SCHEMA
+from blotter.session import STATE_STORE_KEY
 from blotter.sources.staging import read_staged_incidents
 from blotter.streaming import feed as streams
 from rows import report
@@ -95,6 +97,22 @@ def test_late_alerts_read_a_table_of_several_files(spark, table_of_files):
     assert list(map(tuple, got.collect())) == [(301, 152 * 24.0)]
 
 
+def test_dedup_reads_a_table_of_several_files_and_keeps_its_state_on_disk(spark, table_of_files):
+    df, folder = table_of_files
+    own = spark.conf.get(STATE_STORE_KEY)
+    on_heap = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    spark.conf.set(STATE_STORE_KEY, on_heap)
+    try:
+        got = catalog.streaming_report_dedup(spark, folder)
+        assert spark.conf.get(STATE_STORE_KEY) == on_heap
+    finally:
+        spark.conf.set(STATE_STORE_KEY, own)
+    want = earliest_per_key(df, "pd_id", "ingested_at")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    state = Path(catalog.output_folder(spark, "streaming_report_dedup", folder), "checkpoint/state")
+    assert list(state.rglob("*.zip")) and not list(state.rglob("*.delta"))
+
+
 def test_dedup_keeps_earliest_copy_across_and_within_batches(spark, landed):
     df, folder = landed
     q = streams.start_report_dedup(stream_of(spark, folder), f"{folder}/t", f"{folder}/c")
