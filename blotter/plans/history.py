@@ -1,11 +1,11 @@
 """Keep every state that a report has been in, as load windows arrive.
 
 A state begins with a copy that differs from the one before it in any column but its
-arrival, and lasts until the next state begins. A window adds the states that begin in it,
-as a partition of its own: arriving copies are compared with each other and with the last
-earlier state of the same report, and nothing stored before is rewritten. A window that
-stopped, or that runs again, replaces its own partition. When a state ended follows from
-the next one and is worked out on reading.
+arrival, and lasts until the next state begins. A window adds the states of its own
+arrivals, as a partition of its own: nothing stored before is read or rewritten, so a
+window costs its own size however long the history is. A window that stopped, or that runs
+again, replaces its own partition. What follows from other windows is worked out on
+reading: whether a window's first copy continues an earlier state, and when a state ended.
 """
 
 from __future__ import annotations
@@ -13,12 +13,10 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
-from blotter.operators.grouping import latest_per_key
 from blotter.schema import INCIDENT_COLUMNS, INCIDENT_SCHEMA
 from blotter.sources.staging import LOAD_WINDOW, window_id
 
@@ -26,45 +24,38 @@ VALUES = [c for c in INCIDENT_COLUMNS if c not in ("pd_id", "ingested_at")]
 _STORED = T.StructType([*INCIDENT_SCHEMA.fields, T.StructField(LOAD_WINDOW, T.StringType())])
 
 
-def _states(spark: SparkSession, path: str) -> DataFrame:
-    """All stored states; none before the first window."""
-    try:
-        return spark.read.schema(_STORED).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], _STORED)
+def _in_order() -> WindowSpec:
+    return Window.partitionBy("pd_id").orderBy("ingested_at")
+
+
+def state_beginnings(copies: DataFrame) -> DataFrame:
+    """The copies that differ from the same report's copy before them, and the first ones.
+
+    Columns are compared one by one: a row of all values would be shuffled beside them.
+    """
+    continues = F.lag("ingested_at").over(_in_order()).isNotNull()
+    for name in VALUES:
+        continues &= F.lag(name).over(_in_order()).eqNullSafe(F.col(name))
+    return copies.withColumn("continues", continues).where(~F.col("continues")).drop("continues")
 
 
 def add_window(reports: DataFrame, path: str, since: dt.datetime, until: dt.datetime) -> None:
-    """Add the states that begin with ``since < ingested_at <= until``.
+    """Add the states of the copies with ``since < ingested_at <= until``.
 
-    Windows arrive in time order and do not overlap.
+    Windows do not overlap.
     """
-    spark, name = reports.sparkSession, window_id(since, until)
     arrived = (F.col("ingested_at") > F.lit(since)) & (F.col("ingested_at") <= F.lit(until))
-    copies = reports.where(arrived).select(*INCIDENT_COLUMNS)
-    # Names of windows sort by time.
-    earlier = _states(spark, path).where(F.col(LOAD_WINDOW) < name).select(*INCIDENT_COLUMNS)
-    last = latest_per_key(
-        earlier.join(copies.select("pd_id"), "pd_id", "left_semi"), "pd_id", "ingested_at"
-    )
-    in_order = Window.partitionBy("pd_id").orderBy("ingested_at")
-    values = F.struct(*VALUES)
-    began = (
-        copies.unionByName(last)
-        .withColumn("before", F.lag(values).over(in_order))
-        .withColumn("first", F.row_number().over(in_order) == 1)
-        .where((F.col("first") | ~F.col("before").eqNullSafe(values)) & arrived)
-    )
-    began.select(*INCIDENT_COLUMNS).write.mode("overwrite").parquet(f"{path}/{LOAD_WINDOW}={name}")
+    began = state_beginnings(reports.where(arrived).select(*INCIDENT_COLUMNS))
+    began.write.mode("overwrite").parquet(f"{path}/{LOAD_WINDOW}={window_id(since, until)}")
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     """Every state with ``valid_from`` and ``valid_to`` (NULL for a report's current state)."""
-    next_state = Window.partitionBy("pd_id").orderBy("ingested_at")
-    return _states(spark, path).select(
+    stored = spark.read.schema(_STORED).parquet(path).select(*INCIDENT_COLUMNS)
+    return state_beginnings(stored).select(
         "pd_id",
         F.col("ingested_at").alias("valid_from"),
-        F.lead("ingested_at").over(next_state).alias("valid_to"),
+        F.lead("ingested_at").over(_in_order()).alias("valid_to"),
         *VALUES,
     )
 

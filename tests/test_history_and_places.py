@@ -49,6 +49,16 @@ def test_states_do_not_depend_on_windows_or_reruns(spark, tmp_path, limits):
     assert history.read_history(spark, path).count() == len(STATES)
 
 
+def test_a_window_does_not_depend_on_those_stored_before(spark, tmp_path):
+    path, late = str(tmp_path / "states"), report(3, day(3), resolution="NONE")
+    later = [report(3, day(8), resolution="NONE"), report(3, day(9), resolution=None)]
+    history.keep_history(table(spark, later), path, [day(0), day(5), day(10)])
+    # A copy turns up for the first window, which runs again; the second one does not.
+    history.add_window(table(spark, [late, *later]), path, day(0), day(5))
+    rows = history.read_history(spark, path).select("valid_from", "valid_to", "resolution")
+    assert set(map(tuple, rows.collect())) == {(day(3), day(9), "NONE"), (day(9), None, None)}
+
+
 def test_missing_places_come_from_the_same_address(spark):
     ids = itertools.count(1)
 
