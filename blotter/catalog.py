@@ -431,7 +431,7 @@ def streaming_hourly_district_windows(spark, folder):
     table = _run_stream(
         spark, "streaming_hourly_district_windows", folder, streams.start_hourly_district_windows
     )
-    return spark.read.parquet(table)
+    return spark.read.schema(streams.WINDOW_SCHEMA).parquet(table)
 
 
 # ------------------------------------------- approximate, spatial, model

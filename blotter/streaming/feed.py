@@ -31,6 +31,10 @@ from blotter.session import state_on_disk
 from blotter.sources.staging import with_year
 
 AVAILABLE_NOW = {"availableNow": True}
+#: Columns of the windows; a table to which nothing was written has no other record of them.
+WINDOW_SCHEMA = (
+    "window_start timestamp, window_end timestamp, district string, num_of_crime long"
+)
 
 
 def read_feed_stream(
@@ -79,6 +83,9 @@ def start_category_counts(
     writes the same snapshot, so nothing is lost or doubled.
     """
     counts = stream.groupBy("category").agg(F.count(F.lit(1)).alias("count"))
+    # Until the first file lands, the published counts are an empty table.
+    none = stream.sparkSession.createDataFrame([], counts.schema)
+    none.write.mode("ignore").parquet(table_path)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(table_path)
@@ -139,6 +146,10 @@ def start_report_dedup(
             .parquet(table_path)
         )
 
+    # Until the first file lands, there is an empty table to read.
+    columns = T.StructType([*stream.schema.fields, T.StructField("batch_id", T.LongType())])
+    none = stream.sparkSession.createDataFrame([], columns)
+    none.write.mode("ignore").partitionBy("batch_id").parquet(table_path)
     writer = (
         firsts.writeStream.outputMode("update")
         .foreachBatch(emit_first_arrivals)

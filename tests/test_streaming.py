@@ -97,6 +97,32 @@ def test_late_alerts_read_a_table_of_several_files(spark, table_of_files):
     assert list(map(tuple, got.collect())) == [(301, 152 * 24.0)]
 
 
+@pytest.mark.parametrize(
+    ("name", "rows_after"),
+    [
+        ("streaming_hourly_district_windows", 1),
+        ("streaming_category_counts", 1),
+        ("streaming_report_dedup", 3),
+        ("streaming_stage_reports", 3),
+    ],
+)
+def test_a_feed_without_files_gives_no_rows_and_later_files_count(
+    spark, tmp_path, name, rows_after
+):
+    table = tmp_path / "incident_reports.parquet"
+    table.mkdir()
+    run = getattr(catalog, name)
+    before = run(spark, str(tmp_path))
+    assert before.count() == 0
+    old = report(601, T0 - dt.timedelta(days=30), date="05/02/2018", time="00:00", pd_district="X")
+    late = report(701, T0, date="01/01/2018", time="00:00")
+    new = report(801, T0, date="06/01/2018", time="00:00")
+    rows = spark.createDataFrame([old, late, new], INCIDENT_SCHEMA)
+    rows.coalesce(1).write.mode("append").parquet(str(table))
+    after = run(spark, str(tmp_path))
+    assert after.count() == rows_after and after.dtypes == before.dtypes
+
+
 def test_dedup_reads_a_table_of_several_files_and_keeps_its_state_on_disk(spark, table_of_files):
     df, folder = table_of_files
     own = spark.conf.get(STATE_STORE_KEY)
