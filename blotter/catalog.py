@@ -424,7 +424,7 @@ def streaming_late_report_alerts(spark, folder):
     table = _run_stream(
         spark, "streaming_late_report_alerts", folder, streams.start_late_report_alerts
     )
-    return spark.read.parquet(table)
+    return spark.read.schema(streams.ALERT_SCHEMA).parquet(table)
 
 
 def streaming_hourly_district_windows(spark, folder):

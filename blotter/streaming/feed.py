@@ -31,7 +31,9 @@ from blotter.session import state_on_disk
 from blotter.sources.staging import with_year
 
 AVAILABLE_NOW = {"availableNow": True}
-#: Columns of the windows; a table to which nothing was written has no other record of them.
+#: Columns of the alerts and the windows; a table to which nothing was written has no other
+#: record of them.
+ALERT_SCHEMA = "pd_id long, ingested_at timestamp, pd_district string, delay_hours double"
 WINDOW_SCHEMA = (
     "window_start timestamp, window_end timestamp, district string, num_of_crime long"
 )

@@ -101,6 +101,7 @@ def test_late_alerts_read_a_table_of_several_files(spark, table_of_files):
     ("name", "rows_after"),
     [
         ("streaming_hourly_district_windows", 1),
+        ("streaming_late_report_alerts", 1),
         ("streaming_category_counts", 1),
         ("streaming_report_dedup", 3),
         ("streaming_stage_reports", 3),
