@@ -1,20 +1,22 @@
 """Toxicity from the nearest labelled examples by exact TF-IDF cosine.
 
 Terms are the words whose presence goes with the label, by a likelihood ratio test
-over the examples. Examples are indexed by term in blocks, with the largest weight of
-a term in each block. A text's blocks are visited in the order of the highest cosine
-they could hold, and the search stops when no block can beat the neighbours found:
-the result is exact. Neighbours vote with their cosine as weight, against one vote of
-the rate among examples without any such term, which is also the score of such texts.
+over the examples. Examples are indexed by term in blocks. For many texts together, the
+highest cosine that each block can hold is worked out in single precision, with room for
+rounding. A text then reads only the blocks that can hold one of its neighbours, in
+double precision: the result is exact. Neighbours vote with their cosine as weight,
+against one vote of the rate among examples without any such term, which is also the
+score of such texts.
 
 Defined results: null and empty texts have no terms; repeated rows get equal scores;
-of equally near examples those found first count; without examples the score is zero;
+of equally near examples those first in the index count; without examples the score is zero;
 columns besides id, text and label are ignored.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -33,8 +35,13 @@ NEIGHBORS = 15
 #: Likelihood ratio that a term needs: about one chance in a hundred thousand.
 MIN_EVIDENCE = 20.0
 BLOCK = 64
-#: Blocks that a search reads first; every further step reads twice as many.
-_FIRST_BLOCKS = 8
+#: Texts whose block bounds are worked out together.
+_TEXTS = 64
+#: Terms at most that have a full row of weights, a value per example; only terms that at
+#: least one example in ``BLOCK`` has get one. The others are added from their lists.
+_MAX_ROWS = 512
+#: More than single precision can be wrong by in a cosine over ``MAX_TERMS`` terms.
+_ROUNDING = 1e-3
 #: Weight of the rate among examples without terms.
 _PRIOR_VOTES = 1.0
 
@@ -87,45 +94,84 @@ class ExampleIndex:
         order = np.lexsort((at, term))
         self.at, self.value = at[order], value[order]
         blocks = -(-len(self.ids) // BLOCK)
-        self.top = np.zeros((len(terms), blocks))
-        np.maximum.at(self.top, (term, at // BLOCK), value)
         key = term[order] * (blocks + 1) + self.at // BLOCK
         self.cuts = np.searchsorted(key, np.arange(len(terms) * (blocks + 1) + 1))
         self.blocks = blocks
+        often = np.bincount(term, minlength=len(terms))
+        frequent = np.argsort(-often, kind="stable")[:_MAX_ROWS]
+        self.frequent = frequent[often[frequent] * BLOCK >= len(self.ids)]
 
-    def nearest(self, term: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places and cosines of the nearest examples to a unit vector."""
-        bound = value @ self.top[term]
-        order = np.argsort(-bound, kind="stable")
-        found, cosine = np.zeros(0, int), np.zeros(0)
-        done, wave = 0, _FIRST_BLOCKS
-        while done < len(order):
-            limit = cosine[-1] if len(cosine) == NEIGHBORS else 0.0
-            if bound[order[done]] <= limit:
-                break
-            blocks = order[done : done + wave]
-            lists = (term[:, None] * (self.blocks + 1) + blocks).ravel()
-            postings, which = spread(self.cuts[lists], self.cuts[lists + 1])
-            score = np.bincount(
-                self.at[postings], value[which // len(blocks)] * self.value[postings]
-            )
-            places = np.flatnonzero(score > limit)
-            found = np.concatenate([found, places])
-            cosine = np.concatenate([cosine, score[places]])
-            best = np.lexsort((found, -cosine))[:NEIGHBORS]
-            found, cosine = found[best], cosine[best]
-            done, wave = done + wave, 2 * wave
-        return found, cosine
-
-    def score(self, term: np.ndarray, value: np.ndarray) -> tuple[float, list, list]:
-        """Weighted vote of the nearest examples, their ids and cosines."""
-        found, cosine = self.nearest(term, value)
-        votes = (cosine * self.labels[found]).sum() + _PRIOR_VOTES * self.prior
-        return (
-            min(votes / (cosine.sum() + _PRIOR_VOTES), 1.0),
-            self.ids[found].tolist(),
-            cosine.tolist(),
+    @cached_property
+    def _rows(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each term's row (-1: none) and the rows; made where they are used, not sent."""
+        row = np.full(len(self.terms), -1)
+        row[self.frequent] = np.arange(len(self.frequent))
+        weights = np.zeros((len(self.frequent), self.blocks * BLOCK), np.float32)
+        postings, which = spread(*self._lists(self.frequent))
+        weights[which, self.at[postings]] = self.value[postings]
+        return row, weights
+
+    def _lists(self, term: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the whole lists of terms begin and end."""
+        first = term * (self.blocks + 1)
+        return self.cuts[first], self.cuts[first + self.blocks]
+
+    def bounds(self, text: np.ndarray, term: np.ndarray, value: np.ndarray) -> np.ndarray:
+        """The highest cosine in each block, in single precision, for texts numbered from 0."""
+        row, weights = self._rows
+        texts, row = int(text[-1]) + 1, row[term]
+        full = row >= 0
+        vectors = np.zeros((texts, len(weights)), np.float32)
+        vectors[text[full], row[full]] = value[full]
+        cosine = vectors @ weights
+        postings, which = spread(*self._lists(term[~full]))
+        place = text[~full][which] * cosine.shape[1] + self.at[postings]
+        more = value[~full][which] * self.value[postings]
+        np.add.at(cosine.reshape(-1), place, more.astype(np.float32))
+        return cosine.reshape(texts, self.blocks, BLOCK).max(axis=2)
+
+    def nearest(
+        self, term: np.ndarray, value: np.ndarray, bound: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Places and cosines of the nearest examples to a unit vector.
+
+        ``bound`` is the vector's row of ``bounds``, worked out here if not given.
+        """
+        if bound is None:
+            bound = self.bounds(np.zeros(len(term), int), term, value)[0]
+        # As many blocks as neighbours are wanted reach this, each with another example.
+        least = np.partition(bound, -NEIGHBORS)[-NEIGHBORS] if self.blocks >= NEIGHBORS else 0.0
+        blocks = np.flatnonzero((bound > 0) & (bound >= least - 2 * _ROUNDING))
+        lists = (term[:, None] * (self.blocks + 1) + blocks).ravel()
+        postings, which = spread(self.cuts[lists], self.cuts[lists + 1])
+        cosine = np.bincount(
+            self.at[postings], value[which // max(len(blocks), 1)] * self.value[postings]
         )
+        found = np.flatnonzero(cosine >= max(least - _ROUNDING, 0.0))
+        found = found[cosine[found] > 0]
+        found = found[np.argsort(-cosine[found], kind="stable")[:NEIGHBORS]]
+        return found, cosine[found]
+
+    def scores(
+        self, text: np.ndarray, term: np.ndarray, value: np.ndarray
+    ) -> Iterator[tuple[int, tuple[float, list, list]]]:
+        """Each text with the weighted vote of its nearest examples, their ids and cosines.
+
+        ``text`` ascends; ``value`` holds a unit vector for each text.
+        """
+        texts, first = np.unique(text, return_index=True)
+        cuts = [*first.tolist(), len(text)]
+        number = np.repeat(np.arange(len(texts)), np.diff(cuts))
+        for start in range(0, len(texts), _TEXTS):
+            stop = min(start + _TEXTS, len(texts))
+            part = slice(cuts[start], cuts[stop])
+            bounds = self.bounds(number[part] - start, term[part], value[part])
+            for k in range(start, stop):
+                own = slice(cuts[k], cuts[k + 1])
+                found, cosine = self.nearest(term[own], value[own], bounds[k - start])
+                votes = (cosine * self.labels[found]).sum() + _PRIOR_VOTES * self.prior
+                score = min(votes / (cosine.sum() + _PRIOR_VOTES), 1.0)
+                yield int(texts[k]), (score, self.ids[found].tolist(), cosine.tolist())
 
 
 def fit_examples(
@@ -158,7 +204,8 @@ def fit_examples(
         counts.groupBy("term")
         .agg(F.count("*").alias("seen"), F.sum("toxic").alias("both"))
         .where("seen >= 5")
-        .toPandas()
+        .toArrow()
+        .to_pandas()
     )
     seen["evidence"] = _evidence(seen["both"].to_numpy(), seen["seen"].to_numpy(), toxic, total)
     seen = seen[seen["evidence"] >= MIN_EVIDENCE].nlargest(MAX_TERMS, "evidence").sort_values("term")
@@ -167,7 +214,7 @@ def fit_examples(
     chosen = documents.sparkSession.createDataFrame(
         pd.DataFrame({"term": terms, "number": np.arange(len(terms))}), "term long, number int"
     )
-    vectors = counts.join(F.broadcast(chosen), "term").toPandas()
+    vectors = counts.join(F.broadcast(chosen), "term").drop("term").toArrow().to_pandas()
     with_terms = vectors.drop_duplicates("doc_id")
     without = total - len(with_terms)
     prior = (toxic - with_terms["toxic"].sum() + toxic / total) / (without + 1)
@@ -201,10 +248,10 @@ def score_toxicity(documents: DataFrame, index: ExampleIndex | None) -> DataFram
                 keys, count = np.unique(owner * len(index.terms) + at[hit], return_counts=True)
                 owner, term = np.divmod(keys, len(index.terms))
                 value = (1 + np.log(count)) * index.weights[term]
-                cuts = np.searchsorted(owner, np.unique(owner)).tolist()
-                for begin, end in zip(cuts, [*cuts[1:], len(owner)], strict=False):
-                    own = value[begin:end] / np.linalg.norm(value[begin:end])
-                    found[owner[begin]] = index.score(term[begin:end], own)
+                vectors = np.split(value, np.flatnonzero(np.diff(owner)) + 1)
+                value = np.concatenate([own / np.linalg.norm(own) for own in vectors])
+                for text, score in index.scores(owner, term, value):
+                    found[text] = score
             score, ids, cosines = zip(*found, strict=True)
             yield pa.RecordBatch.from_arrays(
                 [

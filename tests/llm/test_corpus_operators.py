@@ -6,6 +6,7 @@ import re
 import zlib
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 import xxhash
@@ -330,6 +331,37 @@ def test_neighbors_are_the_nearest_examples(corpus, spark):
     assert score[500] > 0.8 and max(s for key, s in score.items() if key != 500) < 0.1
 
 
+def test_texts_searched_together_find_the_nearest_examples():
+    random = np.random.default_rng(3)
+    examples, terms, texts = 4000, 300, 150
+    # Some terms are in most examples, many in a few; every fifth example is a copy.
+    held = random.random((examples, terms)) < 0.9 / np.arange(1, terms + 1)
+    held[np.arange(examples), random.integers(0, terms, examples)] = True
+    vectors = held * random.uniform(0.5, 3, (examples, terms))
+    vectors[::5] = vectors[1::5]
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    example, term = np.nonzero(vectors)
+    table = pd.DataFrame(
+        {"example": example, "term": term, "value": vectors[example, term], "toxic": example % 2}
+    )
+    index = toxicity_neighbors.ExampleIndex(np.arange(terms), np.ones(terms), table, 0.1)
+    assert 0 < len(index.frequent) < terms
+    queries = vectors[random.integers(0, examples, texts)] + vectors[:texts]
+    queries /= np.linalg.norm(queries, axis=1, keepdims=True)
+    text, term = np.nonzero(queries)
+    cosine = queries @ vectors[index.ids].T
+    blocks = np.maximum.reduceat(cosine, np.arange(0, examples, toxicity_neighbors.BLOCK), axis=1)
+    assert index.bounds(text, term, queries[text, term]) == pytest.approx(blocks, abs=1e-5)
+    found = dict(index.scores(text, term, queries[text, term]))
+    assert len(found) == texts
+    for k, (score, ids, cosines) in found.items():
+        nearest = np.sort(cosine[k])[::-1][: toxicity_neighbors.NEIGHBORS]
+        assert cosines == pytest.approx(nearest)
+        assert vectors[ids] @ queries[k] == pytest.approx(nearest)
+        votes = nearest @ (np.array(ids) % 2) + 0.1
+        assert len(set(ids)) == len(ids) and score == pytest.approx(votes / (nearest.sum() + 1))
+
+
 def test_main_text_is_the_article_alone():
     page = """<html><head><title>T</title></head><body><header><h1>Site</h1></header>
     <div id="cookie-notice">We use cookies, as all do.</div><nav><a>One</a> <a>Two</a></nav>
